@@ -35,7 +35,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gramweave.functions.text import TokenPredicate
+from gramweave.functions.text import TokenPredicate, gram_array, keep_tokens, tokens
 from gramweave.operators.grams import spread, with_grams
 from gramweave.operators.weighting import fail_when
 from gramweave.session import materialize
@@ -44,10 +44,11 @@ LABEL = "label"
 GRAM = "gram"
 
 
-def check_params(n: int, alpha: float | Sequence[float], log: bool = True) -> None:
+def check_params(n: int | Sequence[int], alpha: float | Sequence[float], log: bool = True) -> None:
     """Reject settings that cannot train: n < 1, or alpha <= 0 with logarithms."""
-    if not isinstance(n, int) or n < 1:
-        raise ValueError(f"n must be an integer >= 1, got {n!r}")
+    for k in [n] if isinstance(n, int) else list(n):
+        if not isinstance(k, int) or k < 1:
+            raise ValueError(f"n must be an integer >= 1, got {k!r}")
     alphas = list(alpha) if isinstance(alpha, (list, tuple)) else [alpha]
     for a in alphas:
         if a is None or a < 0 or (log and a == 0):
@@ -68,9 +69,28 @@ def _with_total(df: DataFrame, keys: Sequence[str], value: str, out: str) -> Dat
     return df.withColumn(out, df.agg(F.sum(value)).scalar())
 
 
+def keyed_grams(
+    docs: DataFrame,
+    n: int | Sequence[int],
+    text_col: str = "text",
+    token_filter: TokenPredicate | None = None,
+) -> DataFrame:
+    """Add a ``grams`` array; for a list of sizes, one row per size with an ``n`` column.
+
+    The text is tokenised once per document whichever sizes are asked for.
+    """
+    if isinstance(n, int):
+        return with_grams(docs, n, text_col, token_filter)
+    toks = keep_tokens(tokens(text_col), token_filter)
+    per_size = F.array(
+        *[F.struct(F.lit(k).alias("n"), gram_array(toks, k).alias("grams")) for k in n]
+    )
+    return docs.select("*", F.inline(per_size)).drop(text_col)
+
+
 def class_term_counts(
     train_docs: DataFrame,
-    n: int,
+    n: int | Sequence[int],
     token_filter: TokenPredicate | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -80,11 +100,13 @@ def class_term_counts(
 
     Documents are re-keyed to their label before the explode, so the map-side
     partial aggregate already folds each document's repeats. A document with
-    grams but no label fails the job.
+    grams but no label fails the job. With a list of sizes the result also
+    has an ``n`` key.
     """
-    docs = with_grams(
+    docs = keyed_grams(
         spread(train_docs.select(*keys, id_col, LABEL, text_col)), n, text_col, token_filter
     )
+    keys = (("n",) if not isinstance(n, int) else ()) + tuple(keys)
     occ = docs.select(*keys, id_col, LABEL, F.explode_outer("grams").alias(GRAM))
     occ = fail_when(
         occ,
@@ -95,17 +117,17 @@ def class_term_counts(
 
 
 def class_weights(tf: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add N (total occurrences), df (classes holding the gram) and w = tf * ln(N / df).
+    """Add n_occ (N, the total occurrences), df (classes holding the gram) and w = tf * ln(N / df).
 
     df is a count over a window per gram: after the tf aggregate a gram has at
     most one row per class, so even the most common gram is a small window.
     """
-    with_n = _with_total(tf, keys, "tf", "N")
+    with_n = _with_total(tf, keys, "tf", "n_occ")
     per_gram = Window.partitionBy(*keys, GRAM)
     return (
         with_n.withColumn("df", F.count(F.lit(1)).over(per_gram))
-        .withColumn("weight", F.col("tf") * F.log(F.col("N") / F.col("df")))
-        .select(*keys, LABEL, GRAM, "tf", "df", "weight", "N")
+        .withColumn("weight", F.col("tf") * F.log(F.col("n_occ") / F.col("df")))
+        .select(*keys, LABEL, GRAM, "tf", "df", "weight", "n_occ")
     )
 
 
@@ -181,7 +203,7 @@ class NaiveBayesModel:
     grams: DataFrame
     classes: DataFrame
     training_size: DataFrame
-    n: int
+    n: int | Sequence[int]
     alpha: float | str
     vsize: float | str | Column
     token_filter: TokenPredicate | None = None
@@ -208,7 +230,7 @@ def fit(
     train_docs: DataFrame,
     label_map: DataFrame | None = None,
     *,
-    n: int = 1,
+    n: int | Sequence[int] = 1,
     alpha: float | Sequence[float] = 1.0,
     vsize: float | None = None,
     token_filter: TokenPredicate | None = None,
@@ -221,21 +243,51 @@ def fit(
 
     ``train_docs`` holds (keys..., id, label, text). ``label_map`` holds
     (keys..., id, label) and decides the priors; it defaults to the training
-    documents, and labels without a document still count in it. ``alpha``
-    may be a list, which trains one model per value under an ``alpha`` key.
+    documents, and labels without a document still count in it. ``n`` may be
+    a list of sizes and ``alpha`` a list of values: one model is trained per
+    value, under an ``n`` or ``alpha`` key, from a single pass over the text.
     """
     check_params(n, alpha)
     keys = tuple(keys)
-    v = default_vsize(n) if vsize is None else float(vsize)
     docs = train_docs.select(*keys, id_col, F.col(label_col).alias(LABEL), text_col)
     lm = (label_map if label_map is not None else train_docs).select(
         *keys, F.col(label_col).alias(LABEL)
     )
     tf = class_term_counts(docs, n, token_filter, id_col, text_col, keys)
+    if not isinstance(n, int):
+        sizes = F.explode(F.array(*[F.lit(k) for k in n])).alias("n")
+        lm = lm.select(sizes, "*")
+        keys = ("n", *keys)
+    return fit_counts(tf, lm, n=n, alpha=alpha, vsize=vsize, token_filter=token_filter, keys=keys)
+
+
+def fit_counts(
+    tf: DataFrame,
+    label_map: DataFrame,
+    *,
+    n: int | Sequence[int] = 1,
+    alpha: float | Sequence[float] = 1.0,
+    vsize: float | None = None,
+    token_filter: TokenPredicate | None = None,
+    keys: Sequence[str] = (),
+) -> NaiveBayesModel:
+    """Train from class term counts (keys..., label, gram, tf) and a label map (keys..., label).
+
+    With several sizes ``n`` the counts carry an ``n`` key and the assumed
+    vocabulary size is ``256 ** n`` per model.
+    """
+    check_params(n, alpha)
+    keys = tuple(keys)
+    if vsize is not None:
+        v: float | Column = float(vsize)
+    elif isinstance(n, int):
+        v = default_vsize(n)
+    else:
+        v = F.pow(F.lit(256.0), F.col("n"))
     weights = class_weights(tf, keys)
     totals = class_totals(weights, keys)
     model_alpha: float | str = float(alpha) if not isinstance(alpha, (list, tuple)) else "alpha"
-    priors = class_priors(lm, keys)
+    priors = class_priors(label_map, keys)
     if isinstance(alpha, (list, tuple)):
         grid = F.explode(F.array(*[F.lit(float(x)) for x in alpha])).alias("alpha")
         weights = weights.select(grid, "*")
@@ -244,7 +296,7 @@ def fit(
         keys = ("alpha", *keys)
     table = materialize(
         smoothed_likelihoods(weights, totals, model_alpha, v, keys).select(
-            *keys, LABEL, GRAM, "tf", "df", "weight", "loglik", "total_weight", "N"
+            *keys, LABEL, GRAM, "tf", "df", "weight", "loglik", "total_weight", "n_occ"
         )
     )
     grams = table.select(*keys, LABEL, GRAM, "tf", "df", "weight", "loglik")
@@ -257,7 +309,7 @@ def fit(
     classes = (
         priors.join(per_class, [*keys, LABEL], "left")
         .na.fill({"n_grams": 0, "total_tf": 0, "total_weight": 0.0})
-        .withColumn("unseen_loglik", F.log(a / (F.col("total_weight") + a * F.lit(v))))
+        .withColumn("unseen_loglik", F.log(a / (F.col("total_weight") + a * _vsize_col(v))))
         .select(
             *keys,
             LABEL,
@@ -270,8 +322,8 @@ def fit(
             "unseen_loglik",
         )
     )
-    size = table.groupBy(*keys).agg(F.max("N").alias("n_occurrences")) if keys else table.agg(
-        F.coalesce(F.max("N"), F.lit(0)).cast("bigint").alias("n_occurrences")
+    size = table.groupBy(*keys).agg(F.max("n_occ").alias("n_occurrences")) if keys else table.agg(
+        F.coalesce(F.max("n_occ"), F.lit(0)).cast("bigint").alias("n_occurrences")
     )
     return NaiveBayesModel(grams, classes, size, n, model_alpha, v, token_filter, keys)
 
@@ -284,9 +336,11 @@ def test_grams(
 ) -> DataFrame:
     """Test documents with their gram arrays and gram count ``m`` (which may be 0)."""
     tkeys = [k for k in model.keys if k in test_docs.columns]
-    docs = with_grams(
+    docs = keyed_grams(
         spread(test_docs.select(*tkeys, id_col, text_col)), model.n, text_col, model.token_filter
     )
+    if not isinstance(model.n, int):
+        tkeys = ["n", *tkeys]
     return docs.select(*tkeys, id_col, F.size("grams").cast("bigint").alias("m"), "grams")
 
 

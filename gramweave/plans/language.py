@@ -172,7 +172,7 @@ def idf_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inverse class frequency as the classifier uses it: ln(N / df), N in occurrences, df in langs."""
     tf = nb.class_term_counts(training_rows(documents(spark, tables_dir)), 1)
     return nb.class_weights(tf).select(
-        "gram", "df", F.log(F.col("N") / F.col("df")).alias("idf")
+        "gram", "df", F.log(F.col("n_occ") / F.col("df")).alias("idf")
     ).dropDuplicates(["gram"])
 
 
