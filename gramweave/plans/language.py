@@ -245,3 +245,14 @@ def predict_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predict_toxic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binary toxicity of held-out labelled documents from a unigram model."""
     return _binary(spark, tables_dir, "toxic")
+
+
+def write_predictions(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Save the held-out language predictions as one JSON object; return its entries read back."""
+    from gramweave.session import materialize, scratch_path
+    from gramweave.sources import sinks
+
+    pred = materialize(predict_lang(spark, tables_dir))
+    path = output_path or scratch_path(spark, "predictions")
+    sinks.write_prediction_object(pred, path)
+    return sinks.read_prediction_object(spark, path)
