@@ -43,6 +43,11 @@ from gramweave.session import materialize
 LABEL = "label"
 GRAM = "gram"
 
+# Per-class tables (priors, totals, unseen values) are broadcast to the
+# tasks holding the gram rows when the model has at most this many
+# (model, class) pairs; larger models join them with a shuffle instead.
+MAX_BROADCAST_CLASSES = 100_000
+
 
 def check_params(n: int | Sequence[int], alpha: float | Sequence[float], log: bool = True) -> None:
     """Reject settings that cannot train: n < 1, or alpha <= 0 with logarithms."""
@@ -61,11 +66,30 @@ def default_vsize(n: int) -> float:
     return float(256**n)
 
 
-def _with_total(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
-    """Attach the sum of ``value`` over each key group (the whole table when no keys)."""
+def _small(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
+
+
+def few_classes(label_map: DataFrame, keys: Sequence[str] = ()) -> bool:
+    """Whether the (model, label) pairs of a label map are few enough to broadcast.
+
+    Counts distinct pairs over the label map only, which holds no text.
+    """
+    return label_map.select(*keys, LABEL).distinct().count() <= MAX_BROADCAST_CLASSES
+
+
+def _with_total(
+    df: DataFrame, keys: Sequence[str], value: str, out: str, small: bool = False
+) -> DataFrame:
+    """Attach the sum of ``value`` over each key group (the whole table when no keys).
+
+    With keys there is one total per model. ``small`` says the number of
+    models is known to be small, and the totals are then broadcast rather
+    than joined on a key with few values (which would leave most tasks idle).
+    """
     if keys:
         totals = df.groupBy(*keys).agg(F.sum(value).alias(out))
-        return df.join(totals, list(keys))
+        return df.join(_small(totals, small), list(keys))
     return df.withColumn(out, df.agg(F.sum(value)).scalar())
 
 
@@ -116,13 +140,13 @@ def class_term_counts(
     return occ.groupBy(*keys, LABEL, GRAM).agg(F.count(F.lit(1)).alias("tf"))
 
 
-def class_weights(tf: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def class_weights(tf: DataFrame, keys: Sequence[str] = (), small: bool = False) -> DataFrame:
     """Add n_occ (N, the total occurrences), df (classes holding the gram) and w = tf * ln(N / df).
 
     df is a count over a window per gram: after the tf aggregate a gram has at
     most one row per class, so even the most common gram is a small window.
     """
-    with_n = _with_total(tf, keys, "tf", "n_occ")
+    with_n = _with_total(tf, keys, "tf", "n_occ", small)
     per_gram = Window.partitionBy(*keys, GRAM)
     return (
         with_n.withColumn("df", F.count(F.lit(1)).over(per_gram))
@@ -172,6 +196,7 @@ def smoothed_likelihoods(
     vsize: float | str | Column = 256.0,
     keys: Sequence[str] = (),
     log: bool = True,
+    small: bool = False,
 ) -> DataFrame:
     """Additive smoothing of the class weights.
 
@@ -179,7 +204,7 @@ def smoothed_likelihoods(
     where alpha may be 0 and a zero denominator gives null.
     """
     a, v = _alpha_col(alpha), _vsize_col(vsize)
-    joined = weights.join(totals.select(*keys, LABEL, "total_weight"), [*keys, LABEL])
+    joined = weights.join(_small(totals.select(*keys, LABEL, "total_weight"), small), [*keys, LABEL])
     denom = F.col("total_weight") + a * v
     if log:
         return joined.withColumn("loglik", F.log((F.col("weight") + a) / denom)).withColumn(
@@ -208,15 +233,17 @@ class NaiveBayesModel:
     vsize: float | str | Column
     token_filter: TokenPredicate | None = None
     keys: tuple[str, ...] = field(default_factory=tuple)
+    small_classes: bool = True
 
     def candidates(self, prior: str = "raw") -> DataFrame:
         """Classes that can be predicted (at least one gram), with the prior to add."""
         if prior not in ("raw", "log"):
             raise ValueError(f"prior must be 'raw' or 'log', got {prior!r}")
         prior_col = F.col("prior" if prior == "raw" else "log_prior")
-        return self.classes.where(F.col("n_grams") > 0).select(
+        cands = self.classes.where(F.col("n_grams") > 0).select(
             *self.keys, LABEL, prior_col.alias("prior_value"), "unseen_loglik"
         )
+        return _small(cands, self.small_classes)
 
     def gains(self) -> DataFrame:
         """Per (label, gram): ln(1 + w / alpha) = loglik - unseen, which is never negative."""
@@ -284,7 +311,10 @@ def fit_counts(
         v = default_vsize(n)
     else:
         v = F.pow(F.lit(256.0), F.col("n"))
-    weights = class_weights(tf, keys)
+    n_alphas = len(alpha) if isinstance(alpha, (list, tuple)) else 1
+    n_classes = label_map.select(*keys, LABEL).distinct().count() * n_alphas
+    small = n_classes <= MAX_BROADCAST_CLASSES
+    weights = class_weights(tf, keys, small)
     totals = class_totals(weights, keys)
     model_alpha: float | str = float(alpha) if not isinstance(alpha, (list, tuple)) else "alpha"
     priors = class_priors(label_map, keys)
@@ -295,7 +325,7 @@ def fit_counts(
         priors = priors.select(grid, "*")
         keys = ("alpha", *keys)
     table = materialize(
-        smoothed_likelihoods(weights, totals, model_alpha, v, keys).select(
+        smoothed_likelihoods(weights, totals, model_alpha, v, keys, small=small).select(
             *keys, LABEL, GRAM, "tf", "df", "weight", "loglik", "total_weight", "n_occ"
         )
     )
@@ -325,7 +355,7 @@ def fit_counts(
     size = table.groupBy(*keys).agg(F.max("n_occ").alias("n_occurrences")) if keys else table.agg(
         F.coalesce(F.max("n_occ"), F.lit(0)).cast("bigint").alias("n_occurrences")
     )
-    return NaiveBayesModel(grams, classes, size, n, model_alpha, v, token_filter, keys)
+    return NaiveBayesModel(grams, classes, size, n, model_alpha, v, token_filter, keys, small)
 
 
 def test_grams(

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from gramweave.functions.text import TokenPredicate, gram_array, keep_tokens, tokens
 
 
+SPLITS_PER_CORE = 4
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores when the input comes from fewer files than cores.
 
@@ -22,7 +25,8 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         return df
     if 0 < n_files < cores:
-        return df.repartition(cores)
+        # Several tasks per core even out documents of very different lengths.
+        return df.repartition(cores * SPLITS_PER_CORE)
     return df
 
 

@@ -187,14 +187,16 @@ def write_model(model: nb.NaiveBayesModel, path: str) -> None:
 def read_model(spark: SparkSession, path: str, token_filter: TokenPredicate | None = None) -> nb.NaiveBayesModel:
     """Load a model written by ``write_model``."""
     params = spark.read.parquet(f"{path}/params").first()
+    classes = spark.read.parquet(f"{path}/classes")
     return nb.NaiveBayesModel(
         grams=spark.read.parquet(f"{path}/grams"),
-        classes=spark.read.parquet(f"{path}/classes"),
+        classes=classes,
         training_size=spark.read.parquet(f"{path}/params").select("n_occurrences"),
         n=int(params["n"]),
         alpha=float(params["alpha"]),
         vsize=float(params["vsize"]),
         token_filter=token_filter,
+        small_classes=classes.count() <= nb.MAX_BROADCAST_CLASSES,
     )
 
 

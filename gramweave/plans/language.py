@@ -151,20 +151,22 @@ def unseen_gram_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def likelihoods_log(spark: SparkSession, tables_dir: str, alpha: float = 1.0, vsize: float = 256.0) -> DataFrame:
     """Smoothed log-likelihood of every (lang, gram) plus each lang's unseen value."""
     nb.check_params(1, alpha, log=True)
-    tf = nb.class_term_counts(training_rows(documents(spark, tables_dir)), 1)
+    train = training_rows(documents(spark, tables_dir))
+    tf = nb.class_term_counts(train, 1)
     w = nb.class_weights(tf)
     totals = nb.class_totals(w)
-    out = nb.smoothed_likelihoods(w, totals, alpha, vsize, log=True)
+    out = nb.smoothed_likelihoods(w, totals, alpha, vsize, log=True, small=nb.few_classes(train))
     return out.select("label", "gram", "weight", "total_weight", "loglik", "unseen_loglik")
 
 
 def likelihoods_plain(spark: SparkSession, tables_dir: str, alpha: float = 0.0, vsize: float = 256.0) -> DataFrame:
     """Smoothed likelihoods as plain probabilities; alpha = 0 is allowed."""
     nb.check_params(1, alpha, log=False)
-    tf = nb.class_term_counts(training_rows(documents(spark, tables_dir)), 1)
+    train = training_rows(documents(spark, tables_dir))
+    tf = nb.class_term_counts(train, 1)
     w = nb.class_weights(tf)
     totals = nb.class_totals(w)
-    out = nb.smoothed_likelihoods(w, totals, alpha, vsize, log=False)
+    out = nb.smoothed_likelihoods(w, totals, alpha, vsize, log=False, small=nb.few_classes(train))
     return out.select("label", "gram", "weight", "total_weight", "p", "unseen_p")
 
 

@@ -36,12 +36,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once and cut its lineage: write it as Parquet to the checkpoint folder.
 
     Used where several branches of a plan read one expensive intermediate
     (tokenised and counted documents, the trained model): each branch then
-    reads the checkpoint instead of tokenising the corpus again, and a lost
-    executor does not send the job back to the raw text.
+    reads the written table, with column pruning and real size statistics,
+    instead of tokenising the corpus again, and a lost executor does not send
+    the job back to the raw text.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
