@@ -486,3 +486,13 @@ def write_label_pairs(spark: SparkSession, tables_dir: str, output_path: str | N
     from gramweave.sources.files import read_lines
 
     return read_lines(spark, out).select("line_no", F.col("raw").alias("line"))
+
+
+def family_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """This model's test-list predictions counted by (list, expected, predicted) family."""
+    d = family_data(feed(spark, tables_dir))
+    pred = nb.predict(fit_family(d), d.test)
+    per_list = d.expected.join(pred, "doc_id")
+    return per_list.groupBy("list_name", F.col("label").alias("expected"), F.col("prediction").alias("predicted")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
