@@ -25,6 +25,8 @@ from gramweave.operators import classifier as nb
 from gramweave.operators import corpus as cp
 from gramweave.operators import evaluation as ev
 from gramweave.operators import labels as lb
+from gramweave.operators.ranking import top_k
+from gramweave.plans.reporting import warn_rows
 from gramweave.session import scratch_path
 from gramweave.sources import label_files as lf
 from gramweave.sources import sinks
@@ -265,11 +267,8 @@ def predict_family_csv_labels(spark: SparkSession, tables_dir: str, report_dir:
 
 def top_grams_per_class(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k highest-weighted grams of every family (weight desc, gram asc)."""
-    from pyspark.sql import Window
-
     model = fit_family(family_data(feed(spark, tables_dir)))
-    w = Window.partitionBy("label").orderBy(F.col("weight").desc(), F.col("gram").asc())
-    ranked = model.grams.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = top_k(model.grams, ["label"], [F.col("weight").desc(), F.col("gram").asc()], k, salt="gram")
     return ranked.select("label", F.col("rank").cast("int"), "gram", "tf", "weight", "loglik")
 
 
@@ -379,10 +378,13 @@ def zip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict line-by-line pairing of every name list with its label list; unequal lists are rejected."""
     f = feed(spark, tables_dir)
     pairs, rejected = lb.zip_lines(f.name_lists, f.label_lists)
-    for r in rejected.collect():
-        log.warning(
-            "list %s rejected: %d name lines, %d label lines", r.list_name, r.first_lines, r.second_lines
-        )
+    warn_rows(
+        rejected,
+        log,
+        "list %s rejected: %d name lines, %d label lines",
+        ["list_name", "first_lines", "second_lines"],
+        ["list_name"],
+    )
     return pairs
 
 
@@ -398,16 +400,16 @@ def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_label_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label map per 'name, label' CSV file; invalid files are reported and give no rows."""
     pairs, invalid = lf.parse_label_csv(feed(spark, tables_dir).label_pairs)
-    for r in invalid.collect():
-        log.warning("invalid label file %s: first bad line %d", r.file_name, r.first_bad_line)
+    warn_rows(
+        invalid, log, "invalid label file %s: first bad line %d", ["file_name", "first_bad_line"], ["file_name"]
+    )
     return pairs.select("file_name", "doc_id", "label")
 
 
 def read_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved prediction objects as (run_id, list_name, doc_id, prediction) rows."""
     rows, invalid = lf.read_predictions(feed(spark, tables_dir).prediction_dumps)
-    for r in invalid.collect():
-        log.warning("run %s: body is not a JSON object", r.run_id)
+    warn_rows(invalid, log, "run %s: body is not a JSON object", ["run_id"], ["run_id"])
     return rows
 
 
@@ -464,7 +466,7 @@ def merge_label_files(
     names = f.name_lists.where(F.col("list_name") == list_name)
     labels = f.label_lists.where(F.col("list_name") == list_name)
     pairs, rejected = lb.zip_lines(names, labels)
-    bad = rejected.collect()
+    bad = rejected.limit(1).collect()
     if bad:
         r = bad[0]
         raise ValueError(

@@ -19,6 +19,8 @@ from gramweave.operators import grams as gr
 from gramweave.operators import labels as lb
 from gramweave.operators import sketches as sk
 from gramweave.plans.family import BUCKET, check_file_type, family_data, feed
+from gramweave.plans.reporting import warn_rows
+from gramweave.session import materialize
 from gramweave.sources import files as fl
 from gramweave.sources.tables import read_table
 
@@ -79,17 +81,29 @@ def read_manifest(
 ) -> DataFrame:
     """Name lists to the paths to read; lists with a blank name are reported and left out."""
     rows, bad = fl.resolve_manifest(read_table(spark, tables_dir, "name_lists"), folder, extension)
-    for r in bad.collect():
-        log.warning("list %s has a blank name on line %d", r.list_name, r.first_blank_line)
+    warn_rows(
+        bad, log, "list %s has a blank name on line %d", ["list_name", "first_blank_line"], ["list_name"]
+    )
     return rows.select("list_name", "line_no", "name", "path")
 
 
 class MissingObjects(RuntimeError):
-    """Raised after a landing run when some named objects were not found."""
+    """Raised after a landing run when some named objects were not found.
 
-    def __init__(self, paths: list[str]):
-        super().__init__(f"{len(paths)} objects not found: " + ", ".join(paths))
-        self.paths = paths
+    ``missing`` is the table of every missing path; the message names the
+    first few of them.
+    """
+
+    def __init__(self, count: int, sample: list[str], missing: DataFrame):
+        more = f" and {count - len(sample)} more" if count > len(sample) else ""
+        super().__init__(f"{count} objects not found: " + ", ".join(sample) + more)
+        self.count = count
+        self.sample = sample
+        self.missing = missing
+
+
+# Missing paths named in the error message.
+MAX_NAMED = 20
 
 
 def resolve_samples(
@@ -111,12 +125,14 @@ def resolve_samples(
     return documents_for(names, corpus, file_type, bucket)
 
 
-def land_samples(resolved: DataFrame, target: str, strict: bool = True) -> list[str]:
+def land_samples(resolved: DataFrame, target: str, strict: bool = True) -> DataFrame:
     """Append the found objects that ``target`` lacks, then report the missing ones.
 
     Rows already in the target are neither duplicated nor changed, so a
-    repeated run is a no-op. With ``strict`` the run fails after landing,
-    naming every missing object; otherwise the missing paths are returned.
+    repeated run is a no-op. The missing paths are written as a table (they
+    are never gathered on the driver) and returned. With ``strict`` the run
+    fails after landing, naming the first missing paths and carrying the
+    table.
     """
     spark = resolved.sparkSession
     found = resolved.where(F.col("content").isNotNull())
@@ -128,10 +144,12 @@ def land_samples(resolved: DataFrame, target: str, strict: bool = True) -> list[
             raise
         todo = found
     todo.write.mode("append").parquet(target)
-    missing = [r.path for r in resolved.where(F.col("content").isNull()).select("path").collect()]
-    if missing and strict:
-        raise MissingObjects(sorted(missing))
-    return sorted(missing)
+    missing = materialize(resolved.where(F.col("content").isNull()).select("path"))
+    if strict:
+        sample = [r.path for r in missing.orderBy("path").limit(MAX_NAMED).collect()]
+        if sample:
+            raise MissingObjects(missing.count(), sample, missing)
+    return missing
 
 
 def fetch_samples(

@@ -30,6 +30,37 @@ def _entry(key: str, value: str) -> F.Column:
     return F.regexp_replace(obj, r"^\{|\}$", "")
 
 
+def _object_lines(predictions: DataFrame, by: Sequence[str], key: str, value: str) -> DataFrame:
+    """Lines of one JSON object per ``by`` group: '{', one entry per line, '}'.
+
+    Columns: by..., _s (0 open, 1 entry, 2 close), _k (entry key) and line;
+    sorting a group by (_s, _k) gives its object's text. Every entry but the
+    first of its group starts with ','.
+    """
+    entries = predictions.select(*by, F.col(key).cast("string").alias("_k"), _entry(key, value).alias("_e"))
+    if by:
+        firsts = entries.groupBy(*by).agg(F.min("_k").alias("_first"))
+        with_first = entries.join(firsts, list(by))
+    else:
+        # One object: its first key is a single value, and its '{' and '}'
+        # are written even when there are no entries.
+        first = entries.agg(F.min("_k")).scalar()
+        firsts = entries.sparkSession.range(1).select(F.lit(first).cast("string").alias("_first"))
+        with_first = entries.withColumn("_first", F.lit(first).cast("string"))
+    body = with_first.select(
+        *by,
+        F.lit(1).alias("_s"),
+        "_k",
+        F.concat(F.when(F.col("_k") == F.col("_first"), F.lit("")).otherwise(F.lit(",")), "_e").alias("line"),
+    )
+    bounds = F.array(
+        F.struct(F.lit(0).alias("_s"), F.lit("").alias("_k"), F.lit("{").alias("line")),
+        F.struct(F.lit(2).alias("_s"), F.lit("").alias("_k"), F.lit("}").alias("line")),
+    )
+    edges = firsts.select(*by, F.inline(bounds))
+    return edges.unionByName(body)
+
+
 def write_prediction_object(
     predictions: DataFrame, path: str, key: str = "doc_id", value: str = "prediction"
 ) -> None:
@@ -37,18 +68,9 @@ def write_prediction_object(
 
     The object is laid out one entry per line between '{' and '}', so it is
     written as a stream and can be read back line by line in parallel. Keys
-    must be unique.
+    must be unique. With no predictions the file holds '{', '}'.
     """
-    entries = predictions.select(F.col(key).cast("string").alias("_k"), _entry(key, value).alias("_e"))
-    first = entries.agg(F.min("_k")).scalar()
-    body = entries.select(
-        F.lit(1).alias("_s"),
-        "_k",
-        F.concat(F.when(F.col("_k") == first, F.lit("")).otherwise(F.lit(",")), "_e").alias("line"),
-    )
-    spark = predictions.sparkSession
-    edges = spark.createDataFrame([(0, "", "{"), (2, "", "}")], "_s int, _k string, line string")
-    write_lines(edges.unionByName(body), path, order=["_s", "_k"])
+    write_lines(_object_lines(predictions, (), key, value), path, order=["_s", "_k"])
 
 
 def read_prediction_object(spark: SparkSession, path: str) -> DataFrame:
@@ -73,14 +95,17 @@ def write_prediction_objects(
 ) -> None:
     """One JSON object per ``by`` value (for example per test list), in folders ``by=<value>``.
 
-    Each object is built from one group, so a group must be a list-sized set
-    of predictions.
+    Each object is laid out like ``write_prediction_object``'s, one entry per
+    line. Its lines go to one task and reach the file through that task's
+    sort, so a large group is streamed, never held whole in memory.
     """
-    objects = predictions.groupBy(by).agg(
-        F.to_json(
-            F.map_from_entries(
-                F.array_sort(F.collect_list(F.struct(F.col(key).cast("string"), F.col(value).cast("string"))))
-            )
-        ).alias("body")
+    lines = _object_lines(predictions, [by], key, value)
+    (
+        lines.repartition(by)
+        .sortWithinPartitions(by, "_s", "_k")
+        .select(by, "line")
+        .write.mode("overwrite")
+        .partitionBy(by)
+        .option("lineSep", "\n")
+        .text(path)
     )
-    objects.write.mode("overwrite").partitionBy(by).text(path)

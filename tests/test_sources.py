@@ -79,3 +79,30 @@ def test_write_lines_keeps_order(spark, scratch):
     files = sorted(f for f in os.listdir(path) if f.startswith("part-"))
     with open(os.path.join(path, files[0])) as fh:
         assert fh.read().split("\n")[:-1] == [f"n{i}" for i in range(5000)]
+
+
+def test_prediction_objects_per_list(spark, scratch):
+    rows = [("l1", f"d{i:04d}", str(i % 3)) for i in range(3000)] + [("l2", "x", "9"), ("l3 b", 'q"', None)]
+    preds = spark.createDataFrame(rows, "list_name string, doc_id string, prediction string").repartition(7)
+    path = os.path.join(scratch, "per-list")
+    sinks.write_prediction_objects(preds, path, by="list_name")
+    got = {}
+    for folder in os.listdir(path):
+        if not folder.startswith("list_name="):
+            continue
+        files = [f for f in os.listdir(os.path.join(path, folder)) if f.startswith("part-")]
+        assert len(files) == 1
+        with open(os.path.join(path, folder, files[0])) as fh:
+            got[folder] = json.load(fh)
+    assert set(got) == {"list_name=l1", "list_name=l2", "list_name=l3 b"}
+    assert got["list_name=l1"] == {f"d{i:04d}": str(i % 3) for i in range(3000)}
+    assert got["list_name=l2"] == {"x": "9"}
+    assert got["list_name=l3 b"] == {'q"': None}
+
+
+def test_empty_prediction_object(spark, scratch):
+    path = os.path.join(scratch, "empty")
+    sinks.write_prediction_object(spark.createDataFrame([], "doc_id string, prediction string"), path)
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    with open(os.path.join(path, files[0])) as fh:
+        assert json.load(fh) == {}
