@@ -448,6 +448,27 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def top_confusions(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Per saved run, its k most frequent mistakes: (expected, predicted) cells with expected <> predicted.
+
+    A name with no expected label is a mistake, as in evaluate_saved_runs.
+    Cells rank by count, then expected and predicted (nulls first); share is
+    the cell's part of the run's mistakes.
+    """
+    cells = confusion_matrix(spark, tables_dir).where(~F.col("expected").eqNullSafe(F.col("predicted")))
+    per_run = cells.groupBy("run_id").agg(F.sum("n").alias("_mistakes"))
+    order = [F.col("n").desc(), F.col("expected").asc_nulls_first(), F.col("predicted").asc_nulls_first()]
+    ranked = top_k(cells, ["run_id"], order, k, salt="predicted")
+    return ranked.join(per_run, "run_id").select(
+        "run_id",
+        F.col("rank").cast("int"),
+        "expected",
+        "predicted",
+        F.col("n").cast("bigint"),
+        (F.col("n") / F.col("_mistakes")).alias("share"),
+    )
+
+
 def class_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per saved run and family: tp, fp, fn, precision, recall and F1."""
     return ev.precision_recall(confusion_matrix(spark, tables_dir), by=["run_id"])

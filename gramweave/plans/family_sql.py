@@ -69,13 +69,15 @@ SELECT n.name, n.n_lines::BIGINT AS n_lines, n.label,
   EXISTS (SELECT 1 FROM landed WHERE path = 'gs://corpus-zx41q/bytes/' || n.name || '.bytes') AS has_document
 FROM named n"""
 
-EVALUATE_SAVED_RUNS_SQL = f"""WITH {_NAMES},
+_SAVED_RUNS = f"""{_NAMES},
 expected AS (SELECT list_name, name, arg_max(label, line_no) AS label
              FROM names LEFT JOIN labels USING (list_name, line_no) GROUP BY list_name, name),
 runs AS (SELECT run_id, any_value(list_name) AS list_name, any_value(body) AS body FROM prediction_dumps
          GROUP BY run_id),
 entries AS (SELECT run_id, list_name, unnest(map_keys(m)) AS k, unnest(map_values(m)) AS v
-            FROM (SELECT run_id, list_name, json_transform(body, '"MAP(VARCHAR, VARCHAR)"') AS m FROM runs))
+            FROM (SELECT run_id, list_name, json_transform(body, '"MAP(VARCHAR, VARCHAR)"') AS m FROM runs))"""
+
+EVALUATE_SAVED_RUNS_SQL = f"""WITH {_SAVED_RUNS}
 SELECT r.run_id, r.list_name,
   count(e.k) FILTER (WHERE x.name IS NOT NULL AND e.v IS NOT DISTINCT FROM x.label)::BIGINT AS matches,
   count(e.k)::BIGINT AS total,
@@ -93,3 +95,12 @@ docs AS (SELECT t.name, len(regexp_extract_all(c.content, '{TOKEN_RE2}')) AS k
          FROM test t LEFT JOIN cur c ON c.path = 'gs://corpus-zx41q/bytes/' || t.name || '.bytes')
 SELECT name, k::BIGINT AS n_tokens, CASE WHEN k IS NULL THEN 'no_document' ELSE 'too_short' END AS reason
 FROM docs WHERE k IS NULL OR k < 2"""
+
+TOP_CONFUSIONS_SQL = f"""WITH {_SAVED_RUNS},
+cells AS (SELECT e.run_id, x.label AS expected, e.v AS predicted, count(*) AS n
+          FROM entries e LEFT JOIN expected x ON x.list_name = e.list_name AND x.name = e.k
+          WHERE x.label IS DISTINCT FROM e.v GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY run_id
+                  ORDER BY n DESC, expected ASC NULLS FIRST, predicted ASC NULLS FIRST) AS rank,
+                  n / sum(n) OVER (PARTITION BY run_id) AS share FROM cells)
+SELECT run_id, rank::INT AS rank, expected, predicted, n::BIGINT AS n, share FROM ranked WHERE rank <= 5"""

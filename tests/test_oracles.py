@@ -26,6 +26,7 @@ CASES = [
     (family.label_coverage, family_sql.LABEL_COVERAGE_SQL, ["name"], 0),
     (family.evaluate_saved_runs, family_sql.EVALUATE_SAVED_RUNS_SQL, ["run_id"], 1e-12),
     (family.short_documents, family_sql.SHORT_DOCUMENTS_SQL, ["name"], 0),
+    (family.top_confusions, family_sql.TOP_CONFUSIONS_SQL, ["run_id", "rank"], 1e-12),
 ]
 
 
