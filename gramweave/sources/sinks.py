@@ -35,30 +35,31 @@ def _object_lines(predictions: DataFrame, by: Sequence[str], key: str, value: st
 
     Columns: by..., _s (0 open, 1 entry, 2 close), _k (entry key) and line;
     sorting a group by (_s, _k) gives its object's text. Every entry but the
-    first of its group starts with ','.
+    first of its group starts with ','. With groups, a group's first entry
+    also emits the '{' and '}' lines, so all lines of a group come from one
+    row stream and any partitioning by ``by`` keeps them together.
     """
     entries = predictions.select(*by, F.col(key).cast("string").alias("_k"), _entry(key, value).alias("_e"))
     if by:
         firsts = entries.groupBy(*by).agg(F.min("_k").alias("_first"))
         with_first = entries.join(firsts, list(by))
     else:
-        # One object: its first key is a single value, and its '{' and '}'
-        # are written even when there are no entries.
-        first = entries.agg(F.min("_k")).scalar()
-        firsts = entries.sparkSession.range(1).select(F.lit(first).cast("string").alias("_first"))
-        with_first = entries.withColumn("_first", F.lit(first).cast("string"))
-    body = with_first.select(
-        *by,
+        # One object, written from a single partition: its '{' and '}' are
+        # added as rows of their own, so an empty object is still written.
+        with_first = entries.withColumn("_first", entries.agg(F.min("_k")).scalar())
+    is_first = F.col("_k") == F.col("_first")
+    entry = F.struct(
         F.lit(1).alias("_s"),
-        "_k",
-        F.concat(F.when(F.col("_k") == F.col("_first"), F.lit("")).otherwise(F.lit(",")), "_e").alias("line"),
+        F.col("_k"),
+        F.concat(F.when(is_first, F.lit("")).otherwise(F.lit(",")), F.col("_e")).alias("line"),
     )
-    bounds = F.array(
-        F.struct(F.lit(0).alias("_s"), F.lit("").alias("_k"), F.lit("{").alias("line")),
-        F.struct(F.lit(2).alias("_s"), F.lit("").alias("_k"), F.lit("}").alias("line")),
-    )
-    edges = firsts.select(*by, F.inline(bounds))
-    return edges.unionByName(body)
+    opening = F.struct(F.lit(0).alias("_s"), F.lit("").alias("_k"), F.lit("{").alias("line"))
+    closing = F.struct(F.lit(2).alias("_s"), F.lit("").alias("_k"), F.lit("}").alias("line"))
+    if not by:
+        edges = predictions.sparkSession.range(1).select(F.inline(F.array(opening, closing)))
+        return edges.unionByName(with_first.select(F.inline(F.array(entry))))
+    lines = F.when(is_first, F.array(opening, entry, closing)).otherwise(F.array(entry))
+    return with_first.select(*by, F.inline(lines))
 
 
 def write_prediction_object(
