@@ -45,8 +45,13 @@ def tokens(text: Column | str) -> Column:
 
 
 def hex_byte(token: Column) -> Column:
-    """Token predicate: the token is exactly two hex digits."""
-    return token.rlike(HEX_BYTE_PATTERN)
+    """Token predicate: the token is exactly two hex digits (``HEX_BYTE_PATTERN``).
+
+    Checked as two characters that ``unhex`` accepts, which only ASCII hex
+    digits pass; this avoids running a regular expression on every token of
+    every dump.
+    """
+    return (F.length(token) == 2) & F.unhex(token).isNotNull()
 
 
 def keep_tokens(token_array: Column, predicate: TokenPredicate | None) -> Column:
