@@ -13,20 +13,22 @@ def table(tables_dir: str, name: str) -> list[dict]:
     return pq.read_table(os.path.join(tables_dir, f"{name}.parquet")).to_pylist()
 
 
-def grams(text: str | None, n: int) -> list[str]:
+def grams(text: str | None, n: int, keep=None) -> list[str]:
     toks = (text or "").split()
+    if keep is not None:
+        toks = [t for t in toks if keep(t)]
     return [" ".join(toks[i : i + n]) for i in range(len(toks) - n + 1)]
 
 
 class Brute:
     """fit on (label, text) rows and a label list for the priors; score documents."""
 
-    def __init__(self, train, label_map, n=1, alpha=1.0, vsize=None):
-        self.n, self.alpha = n, alpha
+    def __init__(self, train, label_map, n=1, alpha=1.0, vsize=None, keep=None):
+        self.n, self.alpha, self.keep = n, alpha, keep
         v = float(256**n) if vsize is None else vsize
         tf = Counter()
         for label, text in train:
-            for g in grams(text, n):
+            for g in grams(text, n, keep):
                 tf[(label, g)] += 1
         total = sum(tf.values())
         df = Counter(g for (_, g) in tf)
@@ -41,7 +43,7 @@ class Brute:
         self.vocab = {g for (_, g) in tf}
 
     def scores(self, text):
-        x = Counter(grams(text, self.n))
+        x = Counter(grams(text, self.n, self.keep))
         if not x:
             return None
         out = {}
