@@ -279,9 +279,11 @@ def vocabulary_size(spark: SparkSession, tables_dir: str, sizes: tuple[int, ...]
 
     d = family_data(feed(spark, tables_dir))
     toks = spread(d.train.select("text")).select(tokens("text").alias("t"))
-    tagged = F.flatten(
-        F.array(*[F.transform(gram_array("t", n), lambda g, n=n: F.struct(F.lit(n).alias("n"), g.alias("gram"))) for n in sizes])
-    )
+    def tag(n: int):
+        # A one-argument function: transform reads a second parameter as the index.
+        return lambda g: F.struct(F.lit(n).alias("n"), g.alias("gram"))
+
+    tagged = F.flatten(F.array(*[F.transform(gram_array("t", n), tag(n)) for n in sizes]))
     occ = toks.select(F.explode_outer(tagged).alias("o")).where(F.col("o").isNotNull()).select("o.n", "o.gram")
     distinct = occ.distinct().groupBy("n").agg(F.count(F.lit(1)).alias("distinct_grams"))
     grid = spark.createDataFrame([(n, 256**n) for n in sizes], "n int, assumed_v bigint")
