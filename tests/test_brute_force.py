@@ -1,6 +1,7 @@
 """Language and label jobs against a plain-Python model at scale 0.01."""
 
 import math
+from collections import Counter
 
 import pytest
 
@@ -109,3 +110,20 @@ def test_model_searches(spark, sf001, docs):
         fold_train = [(d["lang"], d["text"]) for d in docs if d["doc_id"] % 5 != r.fold and d["lang"] is not None]
         model = Brute(fold_train, [lab for lab, _ in fold_train], vsize=256.0)
         assert (r.matches, r.total) == accuracy_of(model, [d for d in docs if d["doc_id"] % 5 == r.fold]), r.fold
+
+
+def test_candidates_and_lookups(spark, sf001, docs):
+    train, test = lang_split(docs)
+    model = Brute(train, [lab for lab, _ in train])
+    test = [d for d in test if grams(d["text"], 1)]
+    pairs = {(r.doc_id, r.label) for r in language.candidate_classes(spark, sf001).collect()}
+    assert pairs == {(d["doc_id"], c) for d in test for c in model.classes}
+    rows = language.lookup_likelihood(spark, sf001).collect()
+    assert len(rows) == sum(len(set(grams(d["text"], 1))) for d in test) * len(model.classes)
+    counts = {d["doc_id"]: Counter(grams(d["text"], 1)) for d in test}
+    for r in rows:
+        w = model.w.get((r.label, r.gram))
+        assert r.seen == (w is not None)
+        assert r.tf == counts[r.doc_id][r.gram]
+        want = math.log(((w or 0.0) + 1.0 if r.seen else 1.0) / model.denom[r.label])
+        assert math.isclose(r.loglik, want, rel_tol=1e-9)

@@ -89,3 +89,23 @@ def test_read_manifest(spark, folder):
             want.add((name, line_no, s, path))
     got = {(r.list_name, r.line_no, r.name, r.path) for r in landing.read_manifest(spark, folder).collect()}
     assert got == want
+
+
+def test_manifest_check(spark, folder):
+    landed = {r["path"] for r in table(folder, "dump_files") if r["content"] is not None}
+    want = set()
+    seen = set()
+    for r in sorted(table(folder, "name_lists"), key=lambda r: (r["list_name"], r["line_no"])):
+        name = strip(r["line"])
+        if not name:
+            status = "blank"
+        elif (r["list_name"], name) in seen:
+            status = "duplicate"
+        elif f"{family.BUCKET.rstrip('/')}/bytes/{name}.bytes" not in landed:
+            status = "missing"
+        else:
+            status = "ok"
+        seen.add((r["list_name"], name))
+        want.add((r["list_name"], r["line_no"], name, name != r["line"], status))
+    got = {(r.list_name, r.line_no, r.name, r.padded, r.status) for r in family.manifest_check(spark, folder).collect()}
+    assert got == want

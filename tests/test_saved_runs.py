@@ -60,3 +60,22 @@ def test_confusion_counts_sum_to_keys(spark, data_root, scratch):
     assert sum(n for (run, _, _), n in cells.items() if run == "r1") == 6
     assert cells[("r2", "4", "4")] == 1
     assert cells[("r1", "2", "1")] == 2
+
+
+def test_class_precision_recall(spark, data_root, scratch):
+    build_tables(data_root, scratch)
+    cells = [(r.run_id, r.expected, r.predicted, r.n) for r in family.confusion_matrix(spark, scratch).collect()]
+    got = {(r.run_id, r.label): r for r in family.class_precision_recall(spark, scratch).collect()}
+    want = {}
+    for run, e, p, n in cells:
+        for c in {e, p} - {None}:
+            tp, fp, fn = want.get((run, c), (0, 0, 0))
+            hit = e == p == c
+            want[(run, c)] = (tp + n * hit, fp + n * (p == c and e != c), fn + n * (e == c and p != c))
+    assert got.keys() == want.keys()
+    for k, (tp, fp, fn) in want.items():
+        r = got[k]
+        assert (r.tp, r.fp, r.fn) == (tp, fp, fn)
+        assert r.precision == (tp / (tp + fp) if tp + fp else None)
+        assert r.recall == (tp / (tp + fn) if tp + fn else None)
+        assert r.f1 == (2 * tp / (2 * tp + fp + fn) if 2 * tp + fp + fn else None)
