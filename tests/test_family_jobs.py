@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from gramweave.operators import classifier as nb
 from gramweave.plans import family
 
 
@@ -62,3 +63,19 @@ def test_top_grams_equal_a_full_sort(spark, sf001):
         for i, r in enumerate(ranked, 1):
             want[(label, i)] = r.gram
     assert {(r.label, r["rank"]): r.gram for r in top.collect()} == want
+
+
+def test_model_written_by_one_job_is_read_by_another(spark, sf001, scratch):
+    model_dir = os.path.join(scratch, "model")
+    grams = family.fit_model(spark, sf001, n=2, alpha=0.5, output_dir=model_dir)
+    back = family.read_model(spark, model_dir)
+    assert (back.n, back.alpha, back.vsize) == (2, 0.5, 65536.0)
+    assert grams.count() == back.grams.count() > 0
+    got = family.predict_with_model(spark, sf001, model_dir).select("doc_id", "prediction")
+    d = family.family_data(family.feed(spark, sf001))
+    want = nb.predict(family.fit_family(d, n=2, alpha=0.5), d.test)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    saved = os.path.join(model_dir, "predictions")
+    part = [f for f in os.listdir(saved) if f.startswith("part-")][0]
+    with open(os.path.join(saved, part)) as fh:
+        assert json.load(fh) == {r.doc_id: r.prediction for r in want.collect()}
