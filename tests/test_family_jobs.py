@@ -4,7 +4,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from gramweave.operators import classifier as nb
 from gramweave.plans import family
