@@ -1,169 +1,202 @@
 """Rates documents with a model learned from weak labels.
 
-Heuristic labellers vote for a class or abstain. Expectation-maximisation over the
-counts of vote patterns estimates how each labeller votes on each class, without
-any true label, and gives every pattern its posterior. On a bounded sample of the
-documents these posteriors train a linear scorer over hashed words, which then
-rates all documents.
+Heuristic labellers each look for one fault and vote for it or stay silent.
+Expectation-maximisation over the counts of vote patterns estimates how often each
+labeller is right, without any true label, and gives every pattern its posterior. On
+a bounded sample of the documents these posteriors train a linear scorer over hashed
+words, which then rates all documents.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gramweave.session import materialize
-
 FINE, JUNK, TOXIC = 0, 1, 2
 CLASSES = 3
-ABSTAIN = -1
 #: Frequent short words of English, German, French and Spanish prose.
-COMMON_WORDS = (
+COMMON_WORDS = frozenset((
     "a and are as for in is it of on that the this to was with "
     "auf das den der die ein ist mit nicht und von zu "
     "dans des en est et la le les pour que un une "
     "con de del el los no por se su y"
-).split()
+).split())
 #: Insults, which hardly occur in neutral prose.
-INSULTS = (
+INSULTS = frozenset((
     "bastard clown creep dumb disgusting filthy fool freak garbage idiot imbecile jerk loser moron "
     "pathetic retard scum stupid trash ugly vermin worthless "
-    "abschaum arschloch depp dummkopf trottel connard crétin débile imbécile ordure basura estúpido gilipollas idiota"
-).split()
+    "abschaum arschloch dreckig dumm dummkopf ekelhaft erbärmlich trottel versager wertlos widerlich "
+    "bouffon connard crétin débile dégoûtant imbécile minable ordure pathétique stupide "
+    "asqueroso basura escoria estúpido gilipollas idiota imbécil inútil patético payaso"
+).split())
+WORD = re.compile(r"[^\W_]+")
+MARKS = b"#$%&*|<>{}[]=_~^\\/@+!"
+CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
+#: Each labeller and the fault that it votes for.
+LABELLERS = {
+    "many_marks": JUNK,
+    "shouting": JUNK,
+    "no_prose": JUNK,
+    "repetition": JUNK,
+    "odd_word_length": JUNK,
+    "insults": TOXIC,
+}
 FEATURES = 1 << 16
-SAMPLE_ROWS = 20_000
-EM_ROUNDS = 100
+WEIGHTS = FEATURES + 1 + len(LABELLERS)
+SAMPLE_ROWS = 5_000
+EM_ROUNDS = 50
+TRAINING_ROUNDS = 120
+
+
+def votes(text: str, words: list[str], distinct: set[str]) -> list[bool]:
+    """Whether each labeller finds its fault in a text, in the order of LABELLERS."""
+    data, n = text.encode("utf-8", "replace"), max(1, len(words))
+    return [
+        len(data) - len(data.translate(None, MARKS)) > 0.06 * len(data),
+        len(data) - len(data.translate(None, CAPITALS)) > 0.3 * len(data),
+        n > 20 and sum(map(COMMON_WORDS.__contains__, words)) < 0.01 * n,
+        n > 20 and len(distinct) < 0.1 * n,
+        not 2 <= len(text) / n <= 20,
+        not INSULTS.isdisjoint(distinct),
+    ]
 
 
-def _vote(low: Column, high: Column, wrong: int = JUNK) -> Column:
-    """Fine where ``low`` holds, ``wrong`` where ``high`` holds, else no vote."""
-    return F.when(high, wrong).when(low, FINE).otherwise(ABSTAIN)
+class _Features(dict):
+    """Feature number of each word, remembered for words met before."""
 
+    def __missing__(self, word: str) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        self[word] = value = xxhash.xxh3_64_intdigest(word) % FEATURES
+        return value
 
-def labeller_votes(text: Column, words: Column) -> dict[str, Column]:
-    """One vote of each heuristic labeller. A text without words gets votes for junk only."""
-    text, n_words = F.coalesce(text, F.lit("")), F.greatest(F.size(words), F.lit(1))
-    chars = F.greatest(F.length(text), F.lit(1))
-    marks = F.length(text) - F.length(F.translate(text, "#$%&*|<>{}[]=_~^\\/@+!", ""))
-    capitals = chars - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
-    common = F.size(F.filter(words, lambda w: w.isin(COMMON_WORDS))) / n_words
-    insults = F.size(F.array_intersect(words, F.array(*map(F.lit, INSULTS))))
-    distinct = F.size(F.array_distinct(words)) / n_words
-    length = chars / n_words
-    return {
-        "marks": _vote(marks / chars < 0.02, marks / chars > 0.06),
-        "capitals": _vote(capitals / chars < 0.1, capitals / chars > 0.3),
-        "common_words": _vote(common > 0.08, (common < 0.01) & (n_words > 20)),
-        "repetition": _vote(distinct > 0.3, (distinct < 0.1) & (n_words > 20)),
-        "word_length": _vote(length.between(3.5, 11), ~length.between(2, 20)),
-        "no_words": _vote(F.size(words) > 0, F.size(words) == 0),
-        "insults": _vote(insults == 0, insults >= 1, TOXIC),
-    }
 
+_features = _Features()
 
-def lower_words(text: Column) -> Column:
-    """Words in lower case: runs of letters, digits and apostrophes."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}']+"), lambda w: w != "")
+
+def describe(text: str) -> tuple[int, np.ndarray]:
+    """The votes on a text, as bits of a number, and the numbers of its distinct words."""
+    words = WORD.findall(text.lower())
+    distinct = set(words)
+    pattern = sum(vote << i for i, vote in enumerate(votes(text, words, distinct)))
+    return pattern, np.fromiter(map(_features.__getitem__, distinct), np.int32, len(distinct))
 
 
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Posterior of each class for each pattern of votes, by expectation-maximisation.
 
-    It starts from what labellers are built for, and keeps that as a prior worth a
-    tenth of the documents: a vote for a fault is rarely wrong, but as every labeller
-    knows one kind of fault only, most faulty documents get votes for fine as well.
+    ``patterns`` has a row of true or false for each labeller. Labellers are built
+    to be rarely wrong, which is held against the data by a prior worth as much as all
+    documents. How many of the faulty documents each one finds is left to the data.
     """
-    faults = np.array([max(own.max(initial=JUNK), JUNK) for own in patterns.T])
-    belief = np.zeros((patterns.shape[1], CLASSES, CLASSES + 1))  # labeller, class, vote
-    for own, fault in zip(belief, faults, strict=True):
-        own[:] = [0.15, 0.85, 0, 0]
-        own[:, fault + 1] = 0.002
-        own[fault] = [0.15, 0.5, 0, 0]
-        own[fault, fault + 1] = 0.35
-    votes = np.stack([patterns == v for v in range(ABSTAIN, CLASSES)]).astype(float)  # vote, pattern, labeller
-    accuracy, prior = belief + 1e-6, np.array([0.8, 0.1, 0.1])
+    finds = np.array(list(LABELLERS.values()))[:, None] == np.arange(CLASSES)  # labeller, class
+    belief = np.where(finds, 0.5, 0.001)
+    weight = np.where(finds, 0.01, 1.0) * counts.sum()
+    rates, prior = belief, np.array([0.8, 0.1, 0.1])
     for _ in range(EM_ROUNDS):
-        score = np.log(prior) + np.einsum("vpl,lcv->pc", votes, np.log(accuracy))
+        score = np.log(prior) + patterns @ np.log(rates) + ~patterns @ np.log(1 - rates)
         posterior = np.exp(score - score.max(axis=1, keepdims=True))
         posterior /= posterior.sum(axis=1, keepdims=True)
         share = posterior * counts[:, None]
-        accuracy = np.einsum("vpl,pc->lcv", votes, share) + 0.1 * counts.sum() * belief + 1e-6
-        accuracy /= accuracy.sum(axis=2, keepdims=True)
+        rates = (patterns.T @ share + weight * belief) / (share.sum(axis=0) + weight)
         prior = (share.sum(axis=0) + 1) / (counts.sum() + CLASSES)
     return posterior
 
 
-def _tokens(votes: dict[str, Column]) -> Column:
-    """Words and votes, as the scorer reads them."""
-    return F.array_union("_words", F.array(*(F.concat(F.lit(f"<{k}>"), v.cast("string")) for k, v in votes.items())))
-
+class _Batch:
+    """Documents as one sparse matrix: words weigh 1 / sqrt(their number); each vote and a constant weigh 1."""
 
-@dataclass
-class QualityModel:
-    """A trained scorer. Use :func:`fit_quality` to make one."""
+    def __init__(self, described: list[tuple[int, np.ndarray]]):
+        rows = [
+            np.append(words, [FEATURES, *(FEATURES + 1 + i for i in range(len(LABELLERS)) if pattern >> i & 1)])
+            for pattern, words in described
+        ]
+        self.sizes = np.array([len(r) for r in rows])
+        self.starts, self.features = np.cumsum(self.sizes) - self.sizes, np.concatenate(rows)
+        words = np.repeat([max(1, len(w)) for _, w in described], self.sizes)
+        self.values = np.where(self.features < FEATURES, 1 / np.sqrt(words), 1).astype(np.float32)[:, None]
 
-    scorer: LogisticRegressionModel
+    def probabilities(self, weights: np.ndarray) -> np.ndarray:
+        logits = np.add.reduceat(weights[self.features] * self.values, self.starts, axis=0)
+        p = np.exp(logits - logits.max(axis=1, keepdims=True))
+        return p / p.sum(axis=1, keepdims=True)
 
-    def rate(self, docs: DataFrame) -> DataFrame:
-        """All rows of ``docs`` with ``p_fine``, ``p_junk``, ``p_toxic`` and ``keep``.
+    def gradient(self, error: np.ndarray) -> np.ndarray:
+        each = np.repeat(error.astype(np.float32), self.sizes, axis=0) * self.values
+        return np.stack([np.bincount(self.features, e, WEIGHTS) for e in each.T], axis=1)
 
-        A document is kept where "fine" is at least as likely as the other two
-        together. Null and empty texts are junk. Columns with these names are replaced.
-        """
-        docs = docs.drop("p_fine", "p_junk", "p_toxic", "keep").withColumn("_words", lower_words(F.col("text")))
-        votes = labeller_votes(F.col("text"), F.col("_words"))
-        hashed = _hashing().transform(docs.withColumn("_tokens", _tokens(votes)))
-        p = vector_to_array("_probability")
-        empty = F.size("_words") == 0
-        rated = self.scorer.transform(hashed)
-        for i, name in enumerate(["p_fine", "p_junk", "p_toxic"]):
-            rated = rated.withColumn(name, F.when(empty, float(i == JUNK)).otherwise(p[i]))
-        return rated.withColumn("keep", F.col("p_fine") >= 0.5).drop(
-            *(c for c in rated.columns if c.startswith("_"))
-        )
 
+def train_scorer(described: list[tuple[int, np.ndarray]], targets: np.ndarray) -> np.ndarray:
+    """Weights of a linear scorer that predicts the class shares in ``targets``, by accelerated gradient steps."""
+    batch = _Batch(described)
+    weights = ahead = np.zeros((WEIGHTS, CLASSES), np.float32)
+    for k in range(TRAINING_ROUNDS):
+        error = (batch.probabilities(ahead) - targets) / len(described)
+        stepped = (ahead - 0.5 * (batch.gradient(error) + 1e-5 * ahead)).astype(np.float32)
+        weights, ahead = stepped, stepped + k / (k + 3) * (stepped - weights)
+    return weights
 
-def _hashing() -> HashingTF:
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="_tokens", outputCol="_features")
 
-
-def fit_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
-    """Estimates the labellers' accuracies over all ``docs`` and trains the scorer; None without documents.
+def fit_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
+    """Estimates the labellers' accuracies over all ``docs`` and trains the scorer's weights.
 
     The scorer learns from about ``sample_rows`` documents, picked by a hash of their
-    text, each counting for every class as much as its posterior says. The number of
-    vote patterns, which alone reach the driver, depends on the labellers only.
+    text; besides their features only the counts of vote patterns reach the driver.
+    Without documents, everything is rated fine.
     """
-    docs = docs.select("text").withColumn("_words", lower_words(F.col("text")))
-    votes = labeller_votes(F.col("text"), F.col("_words"))
-    names = list(votes)
-    counted = docs.select(*(v.alias(k) for k, v in votes.items())).groupBy(*names).count().collect()
+
+    @F.arrow_udf("int")
+    def pattern(texts: pa.Array) -> pa.Array:
+        return pa.array([describe(t or "")[0] for t in texts.to_pylist()], pa.int32())
+
+    @F.arrow_udf("array<int>")
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array([describe(t or "")[1] for t in texts.to_pylist()], pa.list_(pa.int32()))
+
+    counted = docs.select(pattern("text").alias("pattern")).groupBy("pattern").count().collect()
     if not counted:
-        return None
-    patterns = np.array([[r[k] for k in names] for r in counted])
-    counts = np.array([r["count"] for r in counted], float)
-    posterior = fit_label_model(patterns, counts)
-    spark = docs.sparkSession
-    labels = spark.createDataFrame(
-        [(*map(int, p), c, float(q[c])) for p, q in zip(patterns, posterior, strict=True) for c in range(CLASSES)],
-        ", ".join(f"{k} int" for k in names) + ", label int, weight double",
-    )
+        weights = np.zeros((WEIGHTS, CLASSES), np.float32)
+        weights[FEATURES, FINE] = 10
+        return weights
+    numbers, counts = np.array([tuple(r) for r in counted]).T
+    posterior = fit_label_model((numbers[:, None] >> np.arange(len(LABELLERS)) & 1).astype(bool), counts.astype(float))
     share = min(1.0, sample_rows / counts.sum())
-    picked = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    sample = picked.select(_tokens(votes).alias("_tokens"), *(v.alias(k) for k, v in votes.items()))
-    training = sample.join(F.broadcast(labels), names).where("weight > 0.01").select("_tokens", "label", "weight")
-    features = materialize(_hashing().transform(training).select("_features", "label", "weight"))
-    regression = LogisticRegression(
-        featuresCol="_features", labelCol="label", weightCol="weight", probabilityCol="_probability",
-        rawPredictionCol="_raw", predictionCol="_predicted", family="multinomial", regParam=0.01, maxIter=30,
-        standardization=False,
-    )
-    # One weightless row of each class keeps the model at three classes where the sample lacks one.
-    blank = features.limit(1).select("_features", F.explode(F.array(*map(F.lit, range(CLASSES)))).alias("label"))
-    return QualityModel(regression.fit(features.unionByName(blank.withColumn("weight", F.lit(1e-6)))))
+    picked = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    sample = picked.select(pattern("text").alias("pattern"), features("text").alias("features")).toArrow()
+    if not len(sample):
+        return fit_quality(docs, 2 * sample_rows)
+    of = dict(zip(numbers.tolist(), posterior, strict=True))
+    patterns = sample["pattern"].to_pylist()
+    described = [(p, f.values.to_numpy()) for p, f in zip(patterns, sample["features"], strict=True)]
+    return train_scorer(described, np.stack([of[p] for p in patterns]))
+
+
+def quality_of(text: Column, weights: np.ndarray) -> Column:
+    """``fine``, ``junk`` and ``toxic`` probabilities of a string column. Texts without a word are junk."""
+
+    @F.arrow_udf("fine double, junk double, toxic double")
+    def rate(texts: pa.Array) -> pa.Array:
+        own = [t or "" for t in texts.to_pylist()]
+        blank = np.array([not WORD.search(t) for t in own], bool)
+        p = _Batch([describe(t) for t in own]).probabilities(weights).astype(float)
+        p[blank] = np.eye(CLASSES)[JUNK]
+        return pa.StructArray.from_arrays([pa.array(c) for c in p.T], names=["fine", "junk", "toxic"])
+
+    return rate(text)
+
+
+def rate_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """All rows of ``docs`` with ``p_fine``, ``p_junk``, ``p_toxic`` and ``keep``.
+
+    A document is kept where "fine" is at least as likely as the other two together.
+    Null texts, and texts without a word, are junk. Columns with these names are replaced.
+    """
+    rated = docs.withColumn("_quality", quality_of(F.col("text"), weights))
+    for name in ("fine", "junk", "toxic"):
+        rated = rated.withColumn(f"p_{name}", F.col("_quality")[name])
+    return rated.withColumn("keep", F.col("p_fine") >= 0.5).drop("_quality")

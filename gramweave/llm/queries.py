@@ -11,7 +11,7 @@ from gramweave.llm.benchmarks import find_benchmark_items
 from gramweave.llm.byte_bpe import Tokenizer
 from gramweave.llm.jaccard import similar_documents
 from gramweave.llm.lines import drop_shared_lines
-from gramweave.llm.quality import fit_quality
+from gramweave.llm.quality import fit_quality, rate_quality
 from gramweave.llm.sharding import balanced_shards
 from gramweave.llm.substrings import remove_repeated_strings
 from gramweave.sources.tables import read_table
@@ -65,7 +65,7 @@ def group_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Class probabilities of every document and whether it is kept for training."""
     docs = read_table(spark, sf_dir, "documents")
-    return fit_quality(docs).rate(docs.select("doc_id", "text")).drop("text")
+    return rate_quality(docs.select("doc_id", "text"), fit_quality(docs)).drop("text")
 
 
 def dedup_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
