@@ -10,6 +10,7 @@ intersected only where the bound allows a link.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,9 @@ from gramweave.llm.components import connected_components
 from gramweave.session import materialize
 
 BITMAP_WORDS = 16
-TILE_ROWS = 4000
+#: Most documents and n-grams of a tile, about.
+TILE_ROWS = 16_000
+TILE_GRAMS = 8_000_000
 
 
 class _WordHashes(dict):
@@ -107,7 +110,9 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: int = 80) -> DataF
     rows = materialize(docs.select("doc_id", "text").mapInArrow(prints, schema))
     # Equal sets are one node from here on, named by its smallest document.
     sets = materialize(
-        rows.where("text_key is not null").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.max("parts").alias("parts"))
+        rows.where("text_key is not null").groupBy("text_key").agg(
+            F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.max("parts").alias("parts")
+        )
     )
     shared = sets.select("text_key", F.explode("parts").alias("part"))
     by_part = Window.partitionBy("part").orderBy("text_key").rowsBetween(Window.unboundedPreceding, 0)
@@ -126,14 +131,22 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: int = 80) -> DataF
 
 def _links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, n: int, threshold: int) -> DataFrame:
     """Verified links, as many as it takes to connect every component of each tile."""
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / TILE_ROWS).alias("blocks"))
-    placed = sets.select("text_key", "doc_id").join(clusters, F.col("text_key") == F.col("node")).join(sizes, "component")
-    # Large clusters are cut into blocks, and every two blocks meet in a tile.
+    blocks = F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum("size") / TILE_GRAMS)).alias("blocks")
+    placed = sets.select("text_key", "doc_id", "size").join(clusters, F.col("text_key") == F.col("node"))
+    totals = placed.groupBy("component").agg(blocks)
+    # Sets of a large cluster can only link within a band of sizes or with the next band.
+    band = F.floor(F.log("size") / math.log(100.1 / threshold))
+    bands = F.when(F.col("blocks") > 1, F.array(band, band - 1)).otherwise(F.array(F.lit(0).cast("long")))
+    banded = materialize(
+        placed.join(totals, "component").select("text_key", "doc_id", "size", "component", F.explode(bands).alias("band"))
+    )
+    # A band that is still too large is cut into blocks, and every two blocks meet in a tile.
     block = F.pmod(F.xxhash64("text_key"), "blocks")
     tiles = F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-        lambda other: F.xxhash64("component", F.least(block, other), F.greatest(block, other)),
+        lambda other: F.xxhash64("component", "band", F.least(block, other), F.greatest(block, other)),
     )
+    placed = banded.join(banded.groupBy("component", "band").agg(blocks), ["component", "band"])
     placed = placed.select("doc_id", "text_key", F.explode(tiles).alias("tile"))
     texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"])
     members = (

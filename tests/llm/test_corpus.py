@@ -198,3 +198,9 @@ def test_empty_tables(spark):
 def test_components_of_a_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60) if i != 30], "a long, b long")
     assert {(r.node, r.component) for r in connected_components(edges).collect()} == {(i, 31 * (i > 30)) for i in range(61)}
+
+
+def test_large_clusters_are_compared_in_tiles(spark, texts, monkeypatch):
+    whole = {(r.doc_id, r.component_id) for r in similar_documents(rows(spark, texts), 1, 50).collect()}
+    monkeypatch.setattr("gramweave.llm.jaccard.TILE_ROWS", 3)
+    assert {(r.doc_id, r.component_id) for r in similar_documents(rows(spark, texts), 1, 50).collect()} == whole
