@@ -105,11 +105,11 @@ def keyed_grams(
     """
     if isinstance(n, int):
         return with_grams(docs, n, text_col, token_filter)
-    toks = keep_tokens(tokens(text_col), token_filter)
+    docs = docs.withColumn("_tokens", keep_tokens(tokens(text_col), token_filter))
     per_size = F.array(
-        *[F.struct(F.lit(k).alias("n"), gram_array(toks, k).alias("grams")) for k in n]
+        *[F.struct(F.lit(k).alias("n"), gram_array("_tokens", k).alias("grams")) for k in n]
     )
-    return docs.select("*", F.inline(per_size)).drop(text_col)
+    return docs.select("*", F.inline(per_size)).drop(text_col, "_tokens")
 
 
 def class_term_counts(

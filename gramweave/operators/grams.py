@@ -40,8 +40,9 @@ def with_grams(
     """Add an array column of the document's n-grams (filtered tokens, then windows)."""
     if n < 1:
         raise ValueError(f"n must be at least 1, got {n}")
-    toks = keep_tokens(tokens(text_col), token_filter)
-    return docs.withColumn(out, gram_array(toks, n))
+    # Tokens get a column of their own, else every shifted slice would tokenise the text again.
+    docs = docs.withColumn("_tokens", keep_tokens(tokens(text_col), token_filter))
+    return docs.withColumn(out, gram_array("_tokens", n)).drop("_tokens")
 
 
 def tokenize(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

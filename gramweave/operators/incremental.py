@@ -94,7 +94,9 @@ def add_training(state: TrainingCounts, docs: DataFrame, label_map: DataFrame) -
         label_map.select("doc_id", F.col("label").alias("_new")), "doc_id", "left"
     ).where(F.col("_new").isNotNull()).select("doc_id", F.col("_new").alias("label"))
     doc_labels = materialize(kept.unionByName(fresh.select("doc_id", "label")))
-    doc_counts = materialize(state.doc_counts.unionByName(fresh_counts))
+    # A document that lost its label is forgotten, so it counts as new if a label returns.
+    known = state.doc_counts.join(kept.select("doc_id"), "doc_id", "left_semi")
+    doc_counts = materialize(known.unionByName(fresh_counts))
     return TrainingCounts(doc_counts, doc_labels, class_tf, label_map, state.n, state.token_filter)
 
 

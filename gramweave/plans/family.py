@@ -27,7 +27,7 @@ from gramweave.operators import evaluation as ev
 from gramweave.operators import labels as lb
 from gramweave.operators.ranking import top_k
 from gramweave.plans.reporting import warn_rows
-from gramweave.session import scratch_path
+from gramweave.session import materialize, scratch_path
 from gramweave.sources import label_files as lf
 from gramweave.sources import sinks
 from gramweave.sources.tables import read_table
@@ -158,13 +158,14 @@ def train_and_evaluate(
     """
     nb.check_params(n, alpha)
     out = output_dir or scratch_path(spark, "train-and-evaluate")
-    d = family_data(feed(spark, tables_dir), kind)
+    tables = feed(spark, tables_dir)
+    d = family_data(tables, kind)
     d.left_out.write.mode("overwrite").parquet(f"{out}/left_out")
     model = fit_family(d, n=n, alpha=alpha)
-    pred = nb.predict(model, d.test)
+    pred = materialize(nb.predict(model, d.test))
     per_list = d.expected.join(pred, "doc_id")
     sinks.write_prediction_objects(per_list, f"{out}/predictions", by="list_name")
-    lists = d.expected.select("list_name").distinct()
+    lists = tables.name_lists.where("kind = 'test'").select("list_name").distinct()
     scores = ev.accuracy(per_list.select("list_name", "doc_id", "prediction"), d.expected, by=["list_name"])
     return lists.join(scores, "list_name", "left").select(
         "list_name",

@@ -20,7 +20,7 @@ from gramweave.operators import labels as lb
 from gramweave.operators import sketches as sk
 from gramweave.plans.family import BUCKET, check_file_type, family_data, feed
 from gramweave.plans.reporting import warn_rows
-from gramweave.session import materialize
+from gramweave.session import scratch_path
 from gramweave.sources import files as fl
 from gramweave.sources.tables import read_table
 
@@ -90,13 +90,14 @@ def read_manifest(
 class MissingObjects(RuntimeError):
     """Raised after a landing run when some named objects were not found.
 
-    ``missing`` is the table of every missing path; the message names the
-    first few of them.
+    ``missing`` is the table of every missing path, stored at ``path``; the
+    message names the first few of them and where the table is.
     """
 
-    def __init__(self, count: int, sample: list[str], missing: DataFrame):
-        more = f" and {count - len(sample)} more" if count > len(sample) else ""
-        super().__init__(f"{count} objects not found: " + ", ".join(sample) + more)
+    def __init__(self, count: int, sample: list[str], missing: DataFrame, path: str):
+        more = ", ..." if count > len(sample) else ""
+        super().__init__(f"{count} objects not found: {', '.join(sample)}{more}; all are listed in {path}")
+        self.path = path
         self.count = count
         self.sample = sample
         self.missing = missing
@@ -144,11 +145,13 @@ def land_samples(resolved: DataFrame, target: str, strict: bool = True) -> DataF
             raise
         todo = found
     todo.write.mode("append").parquet(target)
-    missing = materialize(resolved.where(F.col("content").isNull()).select("path"))
+    path = scratch_path(spark, "missing")
+    resolved.where(F.col("content").isNull()).select("path").write.parquet(path)
+    missing = spark.read.parquet(path)
     if strict:
         sample = [r.path for r in missing.orderBy("path").limit(MAX_NAMED).collect()]
         if sample:
-            raise MissingObjects(missing.count(), sample, missing)
+            raise MissingObjects(missing.count(), sample, missing, path)
     return missing
 
 

@@ -1,11 +1,15 @@
 """Ranked mistakes of saved prediction runs, on small tables built here."""
 
 import json
+import logging
 import os
 
 import duckdb
 
+from gramweave.operators.incremental import add_training, training_counts
 from gramweave.plans import family, family_sql
+from gramweave.plans.reporting import warn_rows
+from gramweave.sources.label_files import read_predictions
 from tests.oracle import assert_same
 
 # Made-up list names, sample names and labels; the landing tables are copied
@@ -79,3 +83,31 @@ def test_class_precision_recall(spark, data_root, scratch):
         assert r.precision == (tp / (tp + fp) if tp + fp else None)
         assert r.recall == (tp / (tp + fn) if tp + fn else None)
         assert r.f1 == (2 * tp / (2 * tp + fp + fn) if 2 * tp + fp + fn else None)
+
+
+def test_saved_bodies_are_read_strictly(spark):
+    # Made-up bodies, some of them damaged on purpose.
+    bodies = ['\n {"a": "1", "b": null, "a": "2"}', '{"a": "1"} xyz', '{"a": "1"}, {"b": "2"}', "[]", "", None, "{}"]
+    dumps = spark.createDataFrame([(str(i), "t", b) for i, b in enumerate(bodies)], "run_id string, list_name string, body string")
+    rows, invalid = read_predictions(dumps)
+    assert sorted((r.run_id, r.doc_id, r.prediction) for r in rows.collect()) == [("0", "a", "2"), ("0", "b", None)]
+    assert sorted(r.run_id for r in invalid.collect()) == ["1", "2", "3", "4", "5"]
+
+
+def test_all_rejected_rows_are_written(spark, caplog):
+    rejected = spark.range(130).withColumnRenamed("id", "n")
+    assert warn_rows(rejected, logging.getLogger("rejects"), "row %d", ["n"], ["n"]) == 130
+    path = caplog.records[-1].args[1]
+    assert {r.n for r in spark.read.parquet(path).collect()} == set(range(130))
+
+
+def test_a_relabelled_document_counts_once(spark):
+    def labels(*pairs):
+        return spark.createDataFrame(pairs, "doc_id string, label string")
+
+    docs = spark.createDataFrame([("x", "a a b"), ("y", "a")], "doc_id string, text string")
+    state = training_counts(docs.join(labels(("x", "1"), ("y", "1")), "doc_id"), labels(("x", "1"), ("y", "1")))
+    for label in (None, "1", "2"):
+        state = add_training(state, docs, labels(("x", label), ("y", "1")))
+    got = {(r.label, r.gram): r.tf for r in state.class_tf.collect()}
+    assert got == {("2", "a"): 2, ("2", "b"): 1, ("1", "a"): 1}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gramweave.sources import files as fl
 from gramweave.sources import sinks
+from gramweave.sources.fetch import object_url
 
 
 def test_read_lines_numbers_exactly_across_splits(spark, scratch):
@@ -106,3 +107,9 @@ def test_empty_prediction_object(spark, scratch):
     files = [f for f in os.listdir(path) if f.startswith("part-")]
     with open(os.path.join(path, files[0])) as fh:
         assert json.load(fh) == {}
+
+
+def test_object_urls_are_encoded(spark):
+    names = spark.createDataFrame([("a b+c.d",)], "name string")
+    row = names.select(object_url("http://host/bucket/", F.col("name"), ".bytes").alias("url")).first()
+    assert row.url == "http://host/bucket/a%20b%2Bc.d.bytes"
