@@ -55,18 +55,6 @@ def landed_paths(landings: DataFrame) -> DataFrame:
     return landings.where(F.col("content").isNotNull()).select("path").distinct()
 
 
-def upsert_corpus(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of landings into a current-corpus table.
-
-    For each path the row with the larger generation wins; rows without a
-    body never insert or replace; merging the same batch twice changes
-    nothing.
-    """
-    stored = current.select("path", "generation", "landed_at", "size_bytes", "content")
-    incoming = batch.select("path", "generation", "landed_at", "size_bytes", "content")
-    return current_corpus(stored.unionByName(incoming))
-
-
 def relanded_objects(landings: DataFrame) -> DataFrame:
     """Per path: landings, versions, distinct bodies, first/last landing, current generation,
     and whether some earlier body is a strict prefix of the current one (a truncated copy).

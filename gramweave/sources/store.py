@@ -1,44 +1,29 @@
-"""A keyed Parquet table that is updated in place, one hash bucket at a time.
+"""A Parquet table that grows by batches, each in a folder of its own.
 
-Rows are spread over ``buckets`` folders by a hash of the key. A merge
-reads only the buckets its updates touch, combines them with the updates,
-and overwrites just those buckets (dynamic partition overwrite), so the cost
-of a merge follows the size of the batch and not of the table.
+Nothing stored is ever rewritten, so a job that stops half way can't damage
+earlier rows, and the cost of a batch follows the size of the batch. A batch
+written again replaces its own folder only. Readers resolve the rows: they take
+the newest version of a key, or add up changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from gramweave.session import materialize
+BATCH_COL = "_batch"
 
-BUCKET_COL = "_bucket"
 
+class BatchTable:
+    """A Parquet folder of rows, partitioned by the batch that brought them."""
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-class BucketedTable:
-    """A Parquet folder of rows with a unique key, partitioned by key hash."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        schema: StructType,
-        buckets: int = 64,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
-        self.keys = list(keys)
         self.schema = schema
-        self.buckets = buckets
 
     def exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -46,42 +31,29 @@ class BucketedTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf).exists(p)
 
-    def read(self) -> DataFrame:
-        """The table's rows (empty when nothing was written yet)."""
+    def read(self, without: str | None = None) -> DataFrame:
+        """Rows of all batches, or of all but one (empty when nothing was written yet)."""
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        cols = [f.name for f in self.schema.fields]
-        return self.spark.read.schema(self._stored_schema()).parquet(self.path).select(*cols)
-
-    def _stored_schema(self) -> StructType:
-        from pyspark.sql.types import IntegerType, StructField
-
-        return StructType(list(self.schema.fields) + [StructField(BUCKET_COL, IntegerType())])
-
-    def merge(
-        self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Rewrite the buckets that ``updates`` touch with ``combine(existing, updates)``.
-
-        ``combine`` receives the stored rows of those buckets and the updates
-        and returns the new rows of those buckets. The result is
-        checkpointed before the write, so the write never reads the folder it
-        replaces, and a rerun of the same merge gives the same table when
-        ``combine`` is idempotent.
+        stored = StructType([*self.schema.fields, StructField(BATCH_COL, StringType())])
+        rows = self.spark.read.schema(stored).parquet(self.path)
+        if without is not None:
+            rows = rows.where(F.col(BATCH_COL) != without)
+        return rows.select(self.schema.names)
+
+    def write(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Store the rows of a batch, in place of what an earlier try of it left; returns them read back."""
+        folder = f"{self.path.rstrip('/')}/{BATCH_COL}={batch}"
+        rows.select(self.schema.names).write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def compact(self, path: str, resolve: Callable[[DataFrame], DataFrame]) -> BatchTable:
+        """A new table at ``path`` with only the resolved rows of this one.
+
+        For tables of very many small batches. Run it while no job writes to the
+        table and every stream has ended normally, then point the streams, with
+        their old checkpoints, at the new table.
         """
-        cols = [f.name for f in self.schema.fields]
-        tagged = updates.withColumn(BUCKET_COL, bucket_of(self.keys, self.buckets))
-        touched = tagged.select(BUCKET_COL).distinct()
-        if self.exists():
-            stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-            existing = stored.join(touched, BUCKET_COL, "left_semi").select(*cols)
-        else:
-            existing = self.spark.createDataFrame([], self.schema)
-        new_rows = combine(existing, tagged.select(*cols)).select(*cols)
-        out = materialize(new_rows.withColumn(BUCKET_COL, bucket_of(self.keys, self.buckets)))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COL)
-            .parquet(self.path)
-        )
+        table = BatchTable(self.spark, path, self.schema)
+        table.write(resolve(self.read()), "compacted")
+        return table

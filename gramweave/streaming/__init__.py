@@ -1,8 +1,7 @@
 """Structured Streaming jobs over the landing log.
 
-Each job reads landings as a stream, folds every micro-batch into a keyed
-table with ``foreachBatch``, and keeps its progress in a checkpoint folder,
-so it can be stopped and restarted at any point. The folds are idempotent
-(the newest generation wins), so a micro-batch replayed after a failure
-changes nothing.
+Each job reads landings as a stream, stores what every micro-batch brings with
+``foreachBatch``, and keeps its progress in a checkpoint folder, so it can be
+stopped and restarted at any point. A micro-batch replayed after a failure
+replaces its own rows and changes nothing else.
 """

@@ -1,7 +1,15 @@
-"""Streaming upkeep of the current corpus, live predictions and class gram counts."""
+"""Streaming upkeep of the current corpus, live predictions and class gram counts.
+
+Every micro-batch is stored under the id that its stream keeps in the checkpoint
+folder and its number. A batch replayed after a stop replaces what its first try
+left, and a stream started anew on an existing table adds to it.
+"""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -16,8 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gramweave.operators import classifier as nb
 from gramweave.operators import corpus as cp
-from gramweave.session import materialize
-from gramweave.sources.store import BucketedTable
+from gramweave.sources.store import BatchTable
 
 LANDING_SCHEMA = StructType(
     [
@@ -65,7 +72,6 @@ CLASS_COUNT_SCHEMA = StructType(
         StructField("label", StringType()),
         StructField("gram", StringType()),
         StructField("tf", LongType()),
-        StructField("last_batch", LongType()),
     ]
 )
 
@@ -79,63 +85,70 @@ def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -
     )
 
 
-def corpus_table(spark: SparkSession, path: str, buckets: int = 64) -> BucketedTable:
-    return BucketedTable(spark, path, ["path"], CORPUS_SCHEMA, buckets)
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Name of a stream's micro-batch, the same when it is replayed and unlike any other stream's."""
+    saved = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+    return f"{json.loads(saved)['id']}-{batch_id}"
 
 
-def merge_into_corpus(table: BucketedTable, batch: DataFrame) -> None:
-    """Upsert one batch of landings: newer generations with a body replace older ones."""
-    reduced = cp.current_corpus(batch)
-    table.merge(reduced, lambda existing, updates: cp.upsert_corpus(existing, updates))
+def corpus_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, CORPUS_SCHEMA)
 
 
-def run_current_corpus(
-    landings: DataFrame, table_path: str, checkpoint: str, buckets: int = 64
-) -> StreamingQuery:
-    """Keep the current-corpus table at ``table_path`` up to date from a landing stream."""
+def stored_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """The current corpus kept in the table at ``path``: the newest version of every object."""
+    return cp.current_corpus(corpus_table(spark, path).read())
+
+
+def run_current_corpus(landings: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+    """Keep the corpus table at ``table_path`` up to date from a landing stream."""
     spark = landings.sparkSession
-    table = corpus_table(spark, table_path, buckets)
-    return (
-        landings.writeStream.foreachBatch(lambda df, _: merge_into_corpus(table, df))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    table = corpus_table(spark, table_path)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.write(cp.current_corpus(batch), batch_name(spark, checkpoint, batch_id))
+
+    return _start(landings, store, checkpoint)
 
 
-def _newest(batch: DataFrame, kind: str) -> DataFrame:
-    """Newest version with a body of every sample of type ``kind`` in a batch: (doc_id, generation, text)."""
-    cur = cp.current_corpus(batch).where(F.col("file_type") == kind)
-    return cur.select(F.col("name").alias("doc_id"), "generation", F.col("content").alias("text"))
+def _start(landings: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    writer = landings.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
+
+
+def _newer(batch: DataFrame, tracked: DataFrame, stored: DataFrame, bucket: str, kind: str) -> DataFrame:
+    """Versions in a batch that replace the stored ones: the columns of ``tracked``, generation and text.
+
+    ``tracked`` has a row for each ``doc_id`` to follow. Only the object at exactly
+    the path of such a sample counts as its file.
+    """
+    paths = tracked.withColumn("path", cp.object_path(bucket, kind, F.col("doc_id")))
+    newest = cp.current_corpus(batch.join(paths.select("path"), "path", "left_semi"))
+    found = paths.join(newest.select("path", "generation", F.col("content").alias("text")), "path").drop("path")
+    known = stored.groupBy("doc_id").agg(F.max("generation").alias("_known"))
+    newer = F.col("_known").isNull() | (F.col("generation") > F.col("_known"))
+    return found.join(known, "doc_id", "left").where(newer).drop("_known")
 
 
 def score_batch(
-    model: nb.NaiveBayesModel, table: BucketedTable, batch: DataFrame, names: DataFrame, kind: str = "bytes"
+    model: nb.NaiveBayesModel,
+    table: BatchTable,
+    batch: DataFrame,
+    name: str,
+    names: DataFrame,
+    bucket: str,
+    kind: str = "bytes",
 ) -> None:
-    """Score the newer versions of tracked samples in a batch and upsert their predictions.
+    """Score the newer versions of tracked samples (``doc_id``) in a batch and store their predictions.
 
     A version with fewer than n tokens leaves the sample without a
     prediction (kept as a row with ``predicted`` false, so that an older
     prediction does not come back).
     """
-    newest = _newest(batch, kind).join(names.select(F.col("name").alias("doc_id")), "doc_id", "left_semi")
-    stored = table.read().select("doc_id", F.col("generation").alias("_g"))
-    fresh = newest.join(stored, "doc_id", "left").where(
-        F.col("_g").isNull() | (F.col("generation") > F.col("_g"))
-    ).drop("_g")
+    fresh = _newer(batch, names.select("doc_id"), table.read(without=name), bucket, kind)
     pred = nb.predict(model, fresh.select("doc_id", "text"))
-    rows = fresh.select("doc_id", "generation").join(pred, "doc_id", "left").select(
-        "doc_id", "generation", "prediction", F.col("prediction").isNotNull().alias("predicted")
-    )
-
-    def combine(existing: DataFrame, updates: DataFrame) -> DataFrame:
-        both = existing.unionByName(updates)
-        best = both.groupBy("doc_id").agg(
-            F.max_by(F.struct("generation", "prediction", "predicted"), "generation").alias("v")
-        )
-        return best.select("doc_id", "v.generation", "v.prediction", "v.predicted")
-
-    table.merge(rows, combine)
+    rows = fresh.select("doc_id", "generation").join(pred, "doc_id", "left")
+    table.write(rows.withColumn("predicted", F.col("prediction").isNotNull()), name)
 
 
 def run_predictions(
@@ -144,81 +157,55 @@ def run_predictions(
     names: DataFrame,
     table_path: str,
     checkpoint: str,
+    bucket: str,
     kind: str = "bytes",
-    buckets: int = 64,
 ) -> StreamingQuery:
     """Classify tracked samples as their files land, keeping one current prediction each."""
     spark = landings.sparkSession
-    table = BucketedTable(spark, table_path, ["doc_id"], PREDICTION_SCHEMA, buckets)
-    return (
-        landings.writeStream.foreachBatch(lambda df, _: score_batch(model, table, df, names, kind))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    table = BatchTable(spark, table_path, PREDICTION_SCHEMA)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        score_batch(model, table, batch, batch_name(spark, checkpoint, batch_id), names, bucket, kind)
+
+    return _start(landings, store, checkpoint)
 
 
 def current_predictions(spark: SparkSession, table_path: str) -> DataFrame:
-    table = BucketedTable(spark, table_path, ["doc_id"], PREDICTION_SCHEMA)
-    return table.read().where("predicted").select("doc_id", "generation", "prediction")
+    """The prediction for the newest scored version of every sample that has one."""
+    rows = BatchTable(spark, table_path, PREDICTION_SCHEMA).read()
+    newest = F.max_by(F.struct("generation", "prediction", "predicted"), "generation").alias("v")
+    latest = rows.groupBy("doc_id").agg(newest).where("v.predicted")
+    return latest.select("doc_id", "v.generation", "v.prediction")
 
 
 def count_batch(
-    doc_table: BucketedTable,
-    class_table: BucketedTable,
+    doc_table: BatchTable,
+    class_table: BatchTable,
     batch: DataFrame,
-    batch_id: int,
+    name: str,
     labels: DataFrame,
+    bucket: str,
     n: int = 1,
     kind: str = "bytes",
 ) -> None:
-    """Replace the gram counts of training samples whose newer version landed in a batch.
-
-    The old counts of a replaced version are retracted from the class table
-    and the new ones added, so the class table always equals the counts of
-    every sample's current version. Class rows remember the last batch
-    applied to them, so a batch replayed after a failure is not added twice;
-    the per-sample table is written last, and a replay after it finds no
-    newer version.
+    """Store the gram counts of training samples whose newer version landed in a batch.
+
+    The class table gets the batch's changes: the counts of the new versions
+    less those of the versions they replace. Both are worked out from the other
+    batches' rows, so a replay after a stop at any point stores the same rows.
     """
-    newest = _newest(batch, kind).join(labels, "doc_id")
-    stored_gen = doc_table.read().groupBy("doc_id").agg(F.max("generation").alias("_g"))
-    fresh = newest.join(stored_gen, "doc_id", "left").where(
-        F.col("_g").isNull() | (F.col("generation") > F.col("_g"))
-    ).drop("_g")
+    earlier = doc_table.read(without=name)
+    fresh = _newer(batch, labels.select("doc_id", "label"), earlier, bucket, kind)
     grams = nb.keyed_grams(fresh.select("doc_id", "generation", "label", "text"), n)
+    # A version without grams keeps a row with a null gram, which marks its generation.
     occ = grams.select("doc_id", "generation", "label", F.explode_outer("grams").alias("gram"))
-    new_counts = materialize(
-        occ.groupBy("doc_id", "generation", "label", "gram").agg(F.count("gram").alias("tf"))
-    )
-    old = doc_table.read().join(new_counts.select("doc_id").distinct(), "doc_id", "left_semi")
-    delta = materialize(
-        new_counts.where(F.col("gram").isNotNull())
-        .select("label", "gram", "tf")
-        .unionByName(old.where(F.col("gram").isNotNull()).select("label", "gram", (-F.col("tf")).alias("tf")))
-        .groupBy("label", "gram")
-        .agg(F.sum("tf").alias("tf"))
-        .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
-    )
-
-    def add_counts(existing: DataFrame, updates: DataFrame) -> DataFrame:
-        u = updates.select("label", "gram", F.col("tf").alias("_d"), F.col("last_batch").alias("_b"))
-        j = existing.join(u, ["label", "gram"], "full")
-        applied = F.coalesce(F.col("last_batch"), F.lit(-1)) >= F.col("_b")
-        add = F.when(F.col("_b").isNull() | applied, F.lit(0)).otherwise(F.col("_d"))
-        return j.select(
-            "label",
-            "gram",
-            (F.coalesce(F.col("tf"), F.lit(0)) + add).alias("tf"),
-            F.greatest(F.col("last_batch"), F.col("_b")).alias("last_batch"),
-        )
-
-    def replace_docs(existing: DataFrame, updates: DataFrame) -> DataFrame:
-        keep = existing.join(updates.select("doc_id").distinct(), "doc_id", "left_anti")
-        return keep.unionByName(updates)
-
-    class_table.merge(delta, add_counts)
-    doc_table.merge(new_counts, replace_docs)
+    counts = occ.groupBy("doc_id", "generation", "label", "gram").agg(F.count("gram").alias("tf"))
+    new = doc_table.write(counts, name)
+    replaced = earlier.join(new.select("doc_id").distinct(), "doc_id", "left_semi")
+    latest = replaced.groupBy("doc_id").agg(F.max("generation").alias("generation"))
+    old = replaced.join(latest, ["doc_id", "generation"]).withColumn("tf", -F.col("tf"))
+    changes = new.unionByName(old).where(F.col("gram").isNotNull()).groupBy("label", "gram").agg(F.sum("tf").alias("tf"))
+    class_table.write(changes.where(F.col("tf") != 0), name)
 
 
 def run_term_frequencies(
@@ -227,25 +214,22 @@ def run_term_frequencies(
     doc_path: str,
     class_path: str,
     checkpoint: str,
+    bucket: str,
     n: int = 1,
     kind: str = "bytes",
-    buckets: int = 64,
 ) -> StreamingQuery:
     """Maintain per-family gram counts as training files land."""
     spark = landings.sparkSession
-    docs = BucketedTable(spark, doc_path, ["doc_id"], DOC_COUNT_SCHEMA, buckets)
-    classes = BucketedTable(spark, class_path, ["label", "gram"], CLASS_COUNT_SCHEMA, buckets)
-    return (
-        landings.writeStream.foreachBatch(
-            lambda df, batch_id: count_batch(docs, classes, df, batch_id, labels, n, kind)
-        )
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    docs = BatchTable(spark, doc_path, DOC_COUNT_SCHEMA)
+    classes = BatchTable(spark, class_path, CLASS_COUNT_SCHEMA)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        count_batch(docs, classes, batch, batch_name(spark, checkpoint, batch_id), labels, bucket, n, kind)
+
+    return _start(landings, store, checkpoint)
 
 
 def class_counts(spark: SparkSession, class_path: str) -> DataFrame:
-    """The maintained (label, gram, tf) table, without grams whose count fell to zero."""
-    t = BucketedTable(spark, class_path, ["label", "gram"], CLASS_COUNT_SCHEMA)
-    return t.read().where(F.col("tf") > 0).select("label", "gram", "tf")
+    """The maintained (label, gram, tf) counts, without grams whose count fell to zero."""
+    changes = BatchTable(spark, class_path, CLASS_COUNT_SCHEMA).read()
+    return changes.groupBy("label", "gram").agg(F.sum("tf").alias("tf")).where(F.col("tf") > 0)

@@ -3,10 +3,11 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from gramweave.operators import corpus as cp
-from gramweave.sources.store import BucketedTable
+from gramweave.sources.store import BatchTable
 from gramweave.streaming import landing_streams as ls
 
 T0 = dt.datetime(2026, 10, 1)
@@ -44,29 +45,44 @@ def test_relanded_objects_flags_truncated_copies(spark):
     assert (g.n_contents, g.current_generation, g.had_truncated) == (0, None, False)
 
 
-def test_bucketed_upsert_is_idempotent_and_order_free(spark, scratch):
+def test_batches_in_any_order_give_the_current_corpus(spark, scratch):
     log = landings(spark)
     whole = sorted(cp.current_corpus(log).collect())
-    table = ls.corpus_table(spark, os.path.join(scratch, "corpus"), buckets=4)
-    parts = [log.where(F.pmod(F.col("generation"), F.lit(3)) == k) for k in (2, 0, 1)]
-    for part in parts + parts[:1]:
-        ls.merge_into_corpus(table, part)
-    assert sorted(table.read().collect()) == whole
+    table = ls.corpus_table(spark, os.path.join(scratch, "corpus"))
+    for k in (2, 0, 1, 2):
+        table.write(cp.current_corpus(log.where(F.pmod(F.col("generation"), F.lit(3)) == k)), f"b{k}")
+    assert sorted(ls.stored_corpus(spark, table.path).collect()) == whole
+    small = table.compact(os.path.join(scratch, "compacted"), cp.current_corpus)
+    assert sorted(small.read().collect()) == whole
 
 
-def test_store_rewrites_only_touched_buckets(spark, scratch):
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
+def count_tables(spark, scratch):
+    docs = BatchTable(spark, os.path.join(scratch, "docs"), ls.DOC_COUNT_SCHEMA)
+    return docs, BatchTable(spark, os.path.join(scratch, "classes"), ls.CLASS_COUNT_SCHEMA)
 
-    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
-    t = BucketedTable(spark, os.path.join(scratch, "kv"), ["k"], schema, buckets=8)
 
-    def keep_new(old, new):
-        return old.join(new, "k", "left_anti").unionByName(new)
+def test_counts_survive_a_stop_a_replay_and_a_new_stream(spark, scratch):
+    labels = spark.createDataFrame([("a", "1"), ("b", "2")], "doc_id string, label string")
 
-    t.merge(spark.createDataFrame([(f"k{i}", i) for i in range(50)], schema), keep_new)
-    t.merge(spark.createDataFrame([("k3", 300), ("k99", 99)], schema), keep_new)
-    got = {r.k: r.v for r in t.read().collect()}
-    assert len(got) == 51 and got["k3"] == 300 and got["k4"] == 4 and got["k99"] == 99
+    def batch(*rows):
+        return spark.createDataFrame([(p, g, T0, 1, text) for p, g, text in rows], ls.LANDING_SCHEMA)
+
+    first = batch(("gs://b/bytes/a.bytes", 1, "x x y"), ("gs://b/bytes/b.bytes", 1, "x"), ("gs://b/bytes/sub/a.bytes", 9, "q"))
+    second = batch(("gs://b/bytes/a.bytes", 2, "y z"), ("gs://b/bytes/b.txt", 9, "q"), ("gs://b/bytes/b.bytes", 2, ""))
+    docs, classes = count_tables(spark, scratch)
+    ls.count_batch(docs, classes, first, "s-0", labels, "gs://b")
+
+    class Stopped(BatchTable):
+        def write(self, rows, batch):
+            raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):  # after the samples' counts, before the classes'
+        ls.count_batch(docs, Stopped(spark, classes.path, classes.schema), second, "s-1", labels, "gs://b")
+    for name in ("s-1", "s-1"):
+        ls.count_batch(docs, classes, second, name, labels, "gs://b")
+    for name, again in (("t-0", first), ("t-1", second)):  # a new stream reads everything once more
+        ls.count_batch(docs, classes, again, name, labels, "gs://b")
+    assert sorted(map(tuple, ls.class_counts(spark, classes.path).collect())) == [("1", "y", 1), ("1", "z", 1)]
 
 
 def test_stream_survives_restart(spark, scratch):
@@ -79,6 +95,6 @@ def test_stream_survives_restart(spark, scratch):
         os.utime(os.path.join(inbox, f"b{i}"))
     for _ in range(2):
         stream = ls.landing_stream(spark, os.path.join(inbox, "*"))
-        ls.run_current_corpus(stream, table_path, ckpt, buckets=4).awaitTermination()
-    got = sorted(ls.corpus_table(spark, table_path).read().collect())
+        ls.run_current_corpus(stream, table_path, ckpt).awaitTermination()
+    got = sorted(ls.stored_corpus(spark, table_path).collect())
     assert got == sorted(cp.current_corpus(log).collect())
