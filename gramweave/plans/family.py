@@ -62,13 +62,16 @@ def check_file_type(kind: str) -> None:
         raise ValueError(f"file type must be one of {FILE_TYPES}, got {kind!r}")
 
 
-def documents_for(names: DataFrame, corpus: DataFrame, kind: str, bucket: str = BUCKET) -> DataFrame:
-    """Distinct names with their object path and current version (null when never landed)."""
+def documents_for(names: DataFrame, landings: DataFrame, kind: str, bucket: str = BUCKET) -> DataFrame:
+    """Distinct rows of ``names`` with their object's path and current version (null when it never landed).
+
+    The landing log is cut to the wanted paths before versions are compared.
+    """
     check_file_type(kind)
-    distinct = names.select("name").distinct()
-    with_path = distinct.withColumn("path", cp.object_path(bucket, kind, F.col("name")))
-    current = corpus.select("path", "generation", "content")
-    return with_path.join(current, "path", "left").select("name", "path", "generation", "content")
+    wanted = names.distinct().withColumn("path", cp.object_path(bucket, kind, F.col("name")))
+    current = cp.current_corpus(landings.join(wanted.select("path"), "path", "left_semi"))
+    found = wanted.join(current.select("path", "generation", "content"), "path", "left")
+    return found.select(*names.columns, "path", "generation", "content")
 
 
 @dataclass
@@ -82,22 +85,21 @@ class FamilyData:
 
 def family_data(f: Feed, kind: str = "bytes", bucket: str = BUCKET) -> FamilyData:
     check_file_type(kind)
-    corpus = cp.current_corpus(f.dump_files)
     names = lb.list_names(f.name_lists)
     labelled = lb.name_labels(names, f.label_lists).select("name", "label")
     train_names = names.where(F.col("kind") == "train").select("name").distinct()
     test_names = names.where(F.col("kind") == "test")
-    train_docs = documents_for(train_names, corpus, kind, bucket)
-    t = train_docs.join(labelled, "name", "left")
+    train_labels = train_names.join(labelled, "name", "left")
+    t = documents_for(train_labels, f.dump_files, kind, bucket)
     train = t.where(F.col("label").isNotNull() & F.col("content").isNotNull()).select(
         F.col("name").alias("doc_id"), "label", F.col("content").alias("text")
     )
-    label_map = t.where(F.col("label").isNotNull()).select(F.col("name").alias("doc_id"), "label")
+    label_map = train_labels.where(F.col("label").isNotNull()).select(F.col("name").alias("doc_id"), "label")
     left_out = t.where(F.col("label").isNull() | F.col("content").isNull()).select(
         F.col("name").alias("doc_id"),
         F.when(F.col("label").isNull(), "no_label").otherwise("no_document").alias("reason"),
     )
-    test_docs = documents_for(test_names, corpus, kind, bucket)
+    test_docs = documents_for(test_names.select("name"), f.dump_files, kind, bucket)
     test = test_docs.where(F.col("content").isNotNull()).select(
         F.col("name").alias("doc_id"), F.col("content").alias("text")
     )
@@ -137,6 +139,11 @@ def predict_family_asm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _predict_family(spark, tables_dir, kind="asm")
 
 
+def predict_family_bigram_asm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Family of every test-list sample from the token bigrams of its disassembly listing."""
+    return _predict_family(spark, tables_dir, kind="asm", n=2)
+
+
 def predict_family_hex_bigram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Family from byte bigrams of two-hex-digit tokens only (V = 65536)."""
     return _predict_family(spark, tables_dir, n=2, token_filter=hex_byte)
@@ -164,9 +171,14 @@ def train_and_evaluate(
     model = fit_family(d, n=n, alpha=alpha)
     pred = materialize(nb.predict(model, d.test))
     per_list = d.expected.join(pred, "doc_id")
-    sinks.write_prediction_objects(per_list, f"{out}/predictions", by="list_name")
     lists = tables.name_lists.where("kind = 'test'").select("list_name").distinct()
-    scores = ev.accuracy(per_list.select("list_name", "doc_id", "prediction"), d.expected, by=["list_name"])
+    sinks.write_prediction_objects(per_list, f"{out}/predictions", by="list_name", groups=lists)
+    return score_lists(lists, per_list, d.expected)
+
+
+def score_lists(lists: DataFrame, predictions: DataFrame, expected: DataFrame) -> DataFrame:
+    """Matches, total predicted names and accuracy of every list, those without predictions included."""
+    scores = ev.accuracy(predictions.select("list_name", "doc_id", "prediction"), expected, by=["list_name"])
     return lists.join(scores, "list_name", "left").select(
         "list_name",
         F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"),
@@ -249,18 +261,17 @@ def predict_family_csv_labels(spark: SparkSession, tables_dir: str, report_dir:
     label_map = lf.merged_label_map(f.label_pairs)
     _, invalid = lf.parse_label_csv(f.label_pairs)
     invalid.write.mode("overwrite").parquet(f"{out}/invalid_files")
-    corpus = cp.current_corpus(f.dump_files)
     names = lb.list_names(f.name_lists)
     train_names = names.where(F.col("kind") == "train").select("name").distinct()
     train_names.join(
         label_map.select(F.col("doc_id").alias("name")), "name", "left_anti"
     ).write.mode("overwrite").parquet(f"{out}/unlabelled")
-    docs = documents_for(train_names, corpus, "bytes").where(F.col("content").isNotNull())
-    train = docs.join(label_map.withColumnRenamed("doc_id", "name"), "name").select(
+    labelled = train_names.join(label_map.withColumnRenamed("doc_id", "name"), "name")
+    train = documents_for(labelled, f.dump_files, "bytes").where(F.col("content").isNotNull()).select(
         F.col("name").alias("doc_id"), "label", F.col("content").alias("text")
     )
     model = nb.fit(train, label_map)
-    test = documents_for(names.where(F.col("kind") == "test"), corpus, "bytes").where(
+    test = documents_for(names.where(F.col("kind") == "test").select("name"), f.dump_files, "bytes").where(
         F.col("content").isNotNull()
     ).select(F.col("name").alias("doc_id"), F.col("content").alias("text"))
     return nb.predict(model, test)
@@ -297,9 +308,8 @@ def short_documents(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFra
     """Test names that cannot be predicted: no landed document, or fewer than n tokens."""
     nb.check_params(n, 1.0)
     f = feed(spark, tables_dir)
-    corpus = cp.current_corpus(f.dump_files)
     names = lb.list_names(f.name_lists, kind="test")
-    docs = documents_for(names, corpus, "bytes")
+    docs = documents_for(names.select("name"), f.dump_files, "bytes")
     counted = docs.select("name", F.when(F.col("content").isNotNull(), F.size(tokens("content"))).alias("k"))
     out = counted.where(F.col("k").isNull() | (F.col("k") < n))
     return out.select(
@@ -489,15 +499,16 @@ def merge_label_files(
         list_name = f.name_lists.agg(F.min("list_name")).first()[0]
     names = f.name_lists.where(F.col("list_name") == list_name)
     labels = f.label_lists.where(F.col("list_name") == list_name)
+    return merge_lines(names, labels, output_path or scratch_path(spark, "merged"))
+
+
+def merge_lines(names: DataFrame, labels: DataFrame, output_path: str) -> DataFrame:
+    """Write the lines of one list and its labels as 'name, label' lines; fails on unequal lengths before writing."""
     pairs, rejected = lb.zip_lines(names, labels)
-    bad = rejected.limit(1).collect()
-    if bad:
-        r = bad[0]
-        raise ValueError(
-            f"list {list_name}: {r.first_lines} name lines but {r.second_lines} label lines"
-        )
+    for r in rejected.collect():
+        raise ValueError(f"list {r.list_name}: {r.first_lines} name lines but {r.second_lines} label lines")
     lines = pairs.select("line_no", F.concat_ws(", ", "a", "b").alias("line"))
-    sinks.write_lines(lines, output_path or scratch_path(spark, "merged"), order=["line_no"])
+    sinks.write_lines(lines, output_path, order=["line_no"])
     return lines
 
 

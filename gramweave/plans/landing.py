@@ -18,9 +18,9 @@ from gramweave.operators import corpus as cp
 from gramweave.operators import grams as gr
 from gramweave.operators import labels as lb
 from gramweave.operators import sketches as sk
-from gramweave.plans.family import BUCKET, check_file_type, family_data, feed
+from gramweave.plans.family import BUCKET, check_file_type, documents_for, family_data, feed
 from gramweave.plans.reporting import warn_rows
-from gramweave.session import scratch_path
+from gramweave.session import materialize, scratch_path
 from gramweave.sources import files as fl
 from gramweave.sources.tables import read_table
 
@@ -120,10 +120,7 @@ def resolve_samples(
     names = lb.list_names(f.name_lists)
     if lists is not None:
         names = names.where(F.col("list_name").isin(list(lists)))
-    corpus = cp.current_corpus(f.dump_files)
-    from gramweave.plans.family import documents_for
-
-    return documents_for(names, corpus, file_type, bucket)
+    return documents_for(names.select("name"), f.dump_files, file_type, bucket)
 
 
 def land_samples(resolved: DataFrame, target: str, strict: bool = True) -> DataFrame:
@@ -148,6 +145,7 @@ def land_samples(resolved: DataFrame, target: str, strict: bool = True) -> DataF
     path = scratch_path(spark, "missing")
     resolved.where(F.col("content").isNull()).select("path").write.parquet(path)
     missing = spark.read.parquet(path)
+    log.warning("objects not found are listed in %s", path)
     if strict:
         sample = [r.path for r in missing.orderBy("path").limit(MAX_NAMED).collect()]
         if sample:
@@ -160,6 +158,15 @@ def fetch_samples(
     tables_dir: str,
     file_type: str = "bytes",
     lists: Sequence[str] | None = None,
+    target: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Every distinct name of the chosen lists with its object (null when it never landed)."""
-    return resolve_samples(spark, tables_dir, file_type, lists)
+    """Land the object of every distinct name of the chosen lists in the table at ``target``.
+
+    Returns all names with their object, null when it never landed. Names without
+    one are written as a table, whose path is logged; with ``strict`` the run fails
+    after landing the others.
+    """
+    resolved = materialize(resolve_samples(spark, tables_dir, file_type, lists))
+    land_samples(resolved, target or scratch_path(spark, "landed"), strict)
+    return resolved

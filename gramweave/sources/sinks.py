@@ -30,6 +30,13 @@ def _entry(key: str, value: str) -> F.Column:
     return F.regexp_replace(obj, r"^\{|\}$", "")
 
 
+def _braces() -> tuple[F.Column, F.Column]:
+    """The first and the last line of an object."""
+    return tuple(
+        F.struct(F.lit(place).alias("_s"), F.lit("").alias("_k"), F.lit(line).alias("line")) for place, line in ((0, "{"), (2, "}"))
+    )
+
+
 def _object_lines(predictions: DataFrame, by: Sequence[str], key: str, value: str) -> DataFrame:
     """Lines of one JSON object per ``by`` group: '{', one entry per line, '}'.
 
@@ -53,8 +60,7 @@ def _object_lines(predictions: DataFrame, by: Sequence[str], key: str, value: st
         F.col("_k"),
         F.concat(F.when(is_first, F.lit("")).otherwise(F.lit(",")), F.col("_e")).alias("line"),
     )
-    opening = F.struct(F.lit(0).alias("_s"), F.lit("").alias("_k"), F.lit("{").alias("line"))
-    closing = F.struct(F.lit(2).alias("_s"), F.lit("").alias("_k"), F.lit("}").alias("line"))
+    opening, closing = _braces()
     if not by:
         edges = predictions.sparkSession.range(1).select(F.inline(F.array(opening, closing)))
         return edges.unionByName(with_first.select(F.inline(F.array(entry))))
@@ -92,15 +98,25 @@ def read_json_object(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_prediction_objects(
-    predictions: DataFrame, path: str, by: str, key: str = "doc_id", value: str = "prediction"
+    predictions: DataFrame,
+    path: str,
+    by: str,
+    key: str = "doc_id",
+    value: str = "prediction",
+    groups: DataFrame | None = None,
 ) -> None:
     """One JSON object per ``by`` value (for example per test list), in folders ``by=<value>``.
 
+    Values in ``groups`` that have no predictions get an empty object.
+
     Each object is laid out like ``write_prediction_object``'s, one entry per
     line. Its lines go to one task and reach the file through that task's
     sort, so a large group is streamed, never held whole in memory.
     """
     lines = _object_lines(predictions, [by], key, value)
+    if groups is not None:
+        bare = groups.select(by).distinct().join(predictions.select(by), by, "left_anti")
+        lines = lines.unionByName(bare.select(by, F.inline(F.array(*_braces()))))
     (
         lines.repartition(by)
         .sortWithinPartitions(by, "_s", "_k")
