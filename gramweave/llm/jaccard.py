@@ -1,9 +1,10 @@
 """Joins documents whose sets of word n-grams have a high Jaccard similarity, and groups them.
 
-No link is missed. Sets of similar size are cut into parts by hash, into more parts
-than two linked sets can have differences, so two linked sets share a whole part.
-Documents that share parts form candidate clusters, every document being in one.
-Within a cluster, documents meet in tiles of bounded size and similar set sizes:
+No link is missed. Every set belongs to two neighbouring bands of sizes, and two linked
+sets have a band in common. In each band, sets are cut into parts by hash, into more
+parts than two linked sets can have differences, so two linked sets share a whole part.
+Sets that share parts form the candidate clusters of a band. Within a cluster, documents
+meet in tiles of bounded size:
 bitmap signatures bound the overlap of two sets from above, and sorted arrays are
 intersected only where the bound allows a link.
 """
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gramweave.llm.components import connected_components
@@ -56,32 +57,41 @@ def ngram_set(text: str, n: int) -> np.ndarray:
     grams = np.full(len(words) - n + 1, n, np.uint64)
     for k in range(n):
         grams = _mix(grams + hashes[k : len(hashes) - n + 1 + k])
-    return np.unique(grams)
+    grams.sort()
+    return grams[np.concatenate(([True], grams[1:] != grams[:-1]))]
 
 
-def _part_keys(grams: np.ndarray, threshold: int) -> np.ndarray:
-    """Keys of which two sets that link, but differ, have at least one in common.
+def _set_key(grams: np.ndarray) -> int:
+    """Equal for equal sets."""
+    return int(_mix(grams).sum() + np.uint64(len(grams))) % 2**63
 
-    ``differ`` is the most grams by which a set of up to ``top`` grams and a linked
-    one can differ. A set near the top of its size class also gets the keys of the
-    next class. A set with too few filled parts, which happens to small ones, adds
-    its first grams: two linked sets share one of those as well.
+
+def _size_band(size: int, threshold: int) -> int:
+    """Sizes of linked sets are in the same band or in neighbouring ones."""
+    return int(math.log(size) / math.log(100.1 / threshold))
+
+
+def _part_keys(grams: np.ndarray, band: int, threshold: int) -> np.ndarray:
+    """Keys of which two sets that link, but differ, have at least one in common in ``band``.
+
+    ``differ`` is the most grams by which two linked sets can differ if both are in
+    ``band`` or the one above. A set with too few filled parts, which happens to small
+    ones, adds its first grams: two linked sets share one of those as well.
     """
-    keys, size = [], len(grams)
-    top = 1 << size.bit_length()
-    for top in [top, 2 * top] if 100 * size >= threshold * top else [top]:
-        differ = (100 - threshold) * top // threshold
-        if not differ:
-            continue
-        parts = differ + differ // 8 + 2
-        part = (_mix(grams) % np.uint64(parts)).astype(np.int64)
-        sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, part, _mix(grams ^ np.uint64(top)))
-        filled = np.bincount(part, minlength=parts) > 0
-        keys.append(_mix(sums[filled] + np.flatnonzero(filled).astype(np.uint64)))
-        if filled.sum() <= (100 - threshold) * size // threshold:
-            keys.append(_mix(grams[: size - -(-threshold * size // 100) + 1] + np.uint64(2 * top + 1)))
-    return np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64)
+    size, top = len(grams), int((100.1 / threshold) ** (band + 2)) + 1
+    differ = 2 * top * (100 - threshold) // (100 + threshold)
+    if not differ:
+        return np.empty(0, np.uint64)
+    parts = differ + differ // 16 + 2
+    salt = np.uint64(2 * (band + 2))
+    part = (_mix(grams) % np.uint64(parts)).astype(np.int64)
+    sums = np.zeros(parts, np.uint64)
+    np.add.at(sums, part, _mix(grams ^ salt))
+    filled = np.flatnonzero(np.bincount(part, minlength=parts))
+    keys = _mix(sums[filled] + filled.astype(np.uint64))
+    if len(filled) <= min(differ, (100 - threshold) * size // threshold):
+        keys = np.concatenate([keys, _mix(grams[: size - -(-threshold * size // 100) + 1] + salt + np.uint64(1))])
+    return keys
 
 
 def similar_documents(docs: DataFrame, n: int = 5, threshold: int = 80) -> DataFrame:
@@ -98,25 +108,31 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: int = 80) -> DataF
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [ngram_set(t or "", n) for t in batch["text"].to_pylist()]
-            keys = [_part_keys(s, threshold) for s in sets]
-            own = [int(_mix(s).sum() + np.uint64(len(s))) % 2**63 if len(s) else None for s in sets]
+            bands = [_size_band(len(s), threshold) if len(s) else None for s in sets]
+            keys = [
+                [_part_keys(s, b, threshold).view(np.int64) for b in (band, band - 1)] if len(s) else []
+                for s, band in zip(sets, bands, strict=True)
+            ]
+            own = [_set_key(s) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(own, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "text_key", "parts"],
+                 pa.array(bands, pa.int32()), pa.array(keys, pa.list_(pa.list_(pa.int64())))],
+                names=["doc_id", "n_shingles", "text_key", "band", "parts"],
             )
 
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, text_key long, parts array<long>"
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, text_key long, band int, parts array<array<long>>"
     rows = materialize(docs.select("doc_id", "text").mapInArrow(prints, schema))
     # Equal sets are one node from here on, named by its smallest document.
     sets = materialize(
         rows.where("text_key is not null").groupBy("text_key").agg(
-            F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.max("parts").alias("parts")
+            F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"),
+            F.max("band").alias("band"), F.max("parts").alias("parts"),
         )
     )
-    shared = sets.select("text_key", F.explode("parts").alias("part"))
-    by_part = Window.partitionBy("part").orderBy("text_key").rowsBetween(Window.unboundedPreceding, 0)
-    stars = shared.select(F.col("text_key").alias("a"), F.first("text_key").over(by_part).alias("b"))
+    in_bands = sets.select("text_key", "band", F.posexplode("parts").alias("below", "keys"))
+    shared = in_bands.select(_node(F.col("band") - F.col("below")), F.explode("keys").alias("part"))
+    by_part = Window.partitionBy("part").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
+    stars = shared.select(F.col("node").alias("a"), F.first("node").over(by_part).alias("b"))
     clusters = connected_components(stars)
     links = connected_components(_links(docs, sets, clusters, n, threshold))
     names = sets.select(F.col("text_key").alias("node"), F.col("doc_id").alias("first_id"))
@@ -124,33 +140,32 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: int = 80) -> DataF
     least = components.groupBy("component").agg(F.min("first_id").alias("least_id"))
     found = names.join(components.select("node", "component"), "node", "left").join(least, "component", "left")
     found = found.select(F.col("node").alias("text_key"), F.coalesce("least_id", "first_id").alias("component_id"))
-    return rows.drop("parts").join(found, "text_key", "left").select(
+    return rows.drop("band", "parts").join(found, "text_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key"
     )
 
 
+def _node(band: Column) -> Column:
+    """A set in one of its bands."""
+    return F.xxhash64("text_key", band.cast("int")).alias("node")
+
+
 def _links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, n: int, threshold: int) -> DataFrame:
     """Verified links, as many as it takes to connect every component of each tile."""
+    in_bands = sets.select("text_key", "doc_id", "size", F.explode(F.array("band", F.col("band") - 1)).alias("band"))
+    placed = materialize(in_bands.withColumn("node", _node(F.col("band"))).join(clusters, "node"))
+    # A cluster that is too large is cut into blocks, and every two blocks meet in a tile.
     blocks = F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum("size") / TILE_GRAMS)).alias("blocks")
-    placed = sets.select("text_key", "doc_id", "size").join(clusters, F.col("text_key") == F.col("node"))
-    totals = placed.groupBy("component").agg(blocks)
-    # Sets of a large cluster can only link within a band of sizes or with the next band.
-    band = F.floor(F.log("size") / math.log(100.1 / threshold))
-    bands = F.when(F.col("blocks") > 1, F.array(band, band - 1)).otherwise(F.array(F.lit(0).cast("long")))
-    banded = materialize(
-        placed.join(totals, "component").select("text_key", "doc_id", "size", "component", F.explode(bands).alias("band"))
-    )
-    # A band that is still too large is cut into blocks, and every two blocks meet in a tile.
     block = F.pmod(F.xxhash64("text_key"), "blocks")
     tiles = F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-        lambda other: F.xxhash64("component", "band", F.least(block, other), F.greatest(block, other)),
+        lambda other: F.xxhash64("component", F.least(block, other), F.greatest(block, other)),
     )
-    placed = banded.join(banded.groupBy("component", "band").agg(blocks), ["component", "band"])
+    placed = placed.join(placed.groupBy("component").agg(blocks), "component")
     placed = placed.select("doc_id", "text_key", F.explode(tiles).alias("tile"))
-    texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"])
     members = (
-        texts.join(placed, "doc_id")
+        docs.select("doc_id", "text")
+        .join(placed, "doc_id")
         .select("tile", "text_key", "text")
         .repartition("tile")
         .sortWithinPartitions("tile", "text_key")
@@ -163,8 +178,12 @@ def _links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, n: int, thresh
                 if own != tile:
                     yield _compare_tile(keys, grams, threshold)
                     tile, keys, grams = own, [], []
-                keys.append(key)
-                grams.append(ngram_set(text, n))
+                if keys and keys[-1] == key:
+                    continue
+                # Rows can share a doc_id and have different texts.
+                if _set_key(own_grams := ngram_set(text or "", n)) == key:
+                    keys.append(key)
+                    grams.append(own_grams)
         yield _compare_tile(keys, grams, threshold)
 
     return members.mapInArrow(compare, "a long, b long")

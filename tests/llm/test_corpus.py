@@ -95,6 +95,13 @@ def test_similar_documents(spark, texts, n, threshold):
     ]
 
 
+def test_similar_documents_with_repeated_ids(spark):
+    first, second = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
+    docs = [(1, first), (1, second), (1, second), (2, second + " end"), (3, first + " end"), (None, "no id")]
+    got = similar_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in got) == {(1, 1): 3, (2, 1): 1, (3, 1): 1, (None, None): 1}
+
+
 def test_shared_lines(spark, texts):
     def key(line):
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\f\r"))
