@@ -87,6 +87,8 @@ class Encoder:
         self.pairs = PairTable(ranks)
         self.bytes_to_id = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.by_id = np.full(max(self.tokens) + 1, None, object)
+        self.by_id[list(self.tokens)] = list(self.tokens.values())
         self.words: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -114,8 +116,8 @@ class Encoder:
         for i, words in group:
             out[i].append(b"".join(map(self.words.__getitem__, words)))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(self.by_id[ids].tolist())
 
     def _learn(self, words: list[str]) -> None:
         split = [[p.encode("utf-8", "replace") for p in PIECES.findall(w)] for w in words]
@@ -252,7 +254,9 @@ class Tokenizer:
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(ranks)
             for lists in batches:
-                yield pa.array([encoder.decode(own.as_py() or []) for own in lists], pa.binary())
+                ids = lists.flatten().to_numpy()
+                ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+                yield pa.array([encoder.decode(own) for own in np.split(ids, ends)[: len(lists)]], pa.binary())
 
         return decode(ids)
 

@@ -53,7 +53,7 @@ def test_bpe_matches_tiktoken():
     encoder = byte_bpe.Encoder(ranks)
     for text, ids in zip(own, encoder.encode(own), strict=True):
         assert ids.tolist() == theirs.encode_ordinary(text)
-        assert encoder.decode(ids.tolist()).decode() == text
+        assert encoder.decode(ids).decode() == text
 
 
 def test_bpe_columns_round_trip(spark, texts):
