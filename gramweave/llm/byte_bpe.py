@@ -31,8 +31,10 @@ PIECES = regex.compile(
 WORDS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 WORD_END = re.compile(rf"(?<=[^{SPACE}])(?=[{SPACE}])")
 SLICE_CHARS = 1 << 20
-GROUP_CHARS = 1 << 21
-CACHED_WORDS = 500_000
+GROUP_CHARS = 1 << 20
+#: Rows of an Arrow batch that a worker holds as Python objects at a time.
+ROWS_AT_ONCE = 256
+CACHED_WORDS = 300_000
 LONG_PIECE = 512
 NO_RANK = np.int32(2**31 - 1)
 
@@ -221,6 +223,12 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines()) if token}
 
 
+def _in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 _encoders: dict[int, Encoder] = {}
 
 
@@ -238,7 +246,7 @@ class Tokenizer:
         @F.arrow_udf(ArrayType(IntegerType()))
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(ranks)
-            for texts in batches:
+            for texts in _in_slices(batches):
                 ids = encoder.encode([t or "" for t in texts.to_pylist()])
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 flat = np.concatenate([*ids, np.empty(0, np.int32)])
@@ -253,7 +261,7 @@ class Tokenizer:
         @F.arrow_udf(BinaryType())
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(ranks)
-            for lists in batches:
+            for lists in _in_slices(batches):
                 ids = lists.flatten().to_numpy()
                 ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
                 yield pa.array([encoder.decode(own) for own in np.split(ids, ends)[: len(lists)]], pa.binary())
