@@ -129,11 +129,20 @@ def test_shards_are_even_and_keep_copies_together(spark):
         by_shard[r.shard].append(r.slot)
     assert len(got) == 240 and len(by_shard) == 7
     assert all(sorted(s) == list(range(len(s))) and len(s) in (34, 35) for s in by_shard.values())
-    spread = Counter(g for g, _ in {(r.g, r.shard) for r in got if r.g and r.g != "hot"})
+    spread = Counter(g for g, _ in {(r.g, r.shard) for r in got if r.g})
+    assert spread.pop("hot") == 3  # 80 rows, 34 or 35 to a shard
     assert sum(n == 1 for n in spread.values()) >= 15
     assert balanced_shards(df.limit(0), "g", 7).count() == 0
 
 
+def test_large_groups_are_only_cut_where_no_shard_has_room(spark):
+    sizes = {"a": 110, "b": 40, "c": 30, "d": 30, "e": 20}
+    groups = [g for g, n in sizes.items() for _ in range(n)] + [None] * 70
+    got = balanced_shards(spark.createDataFrame(list(enumerate(groups)), "doc_id long, g string"), "g", 6).collect()
+    assert set(Counter(r.shard for r in got).values()) == {50}
+    assert Counter(g for g, _ in {(r.g, r.shard) for r in got if r.g}) == {"a": 3, "b": 1, "c": 1, "d": 1, "e": 1}
+
+
 def test_benchmark_items(spark):
     item = "what is the tallest mountain that climbers reached before nineteen sixty"
     items = spark.createDataFrame([(1, item), (2, "too short"), (3, None)], "item_id long, text string")
