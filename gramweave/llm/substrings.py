@@ -5,7 +5,8 @@ Equal strings must meet without comparing all text with all text. Every window o
 windows have equal anchors, so windows are dealt to shards by anchor, as contexts:
 the stretch of text that all consecutive windows with one anchor cover. Anchors
 that occur once, which is most of a corpus, end there. Within a shard a suffix array
-puts equal windows next to each other.
+puts equal windows next to each other. An anchor whose contexts have more text than a
+shard holds is not searched in one place: its windows are hashed and counted as rows.
 """
 
 from __future__ import annotations
@@ -100,13 +101,7 @@ def repeated_starts(contexts: list[bytes], copies: list[int], length: int) -> li
     sizes = np.array([len(c) for c in contexts])
     begins = np.cumsum(sizes) - sizes
     starts = np.concatenate([b + np.arange(s - length + 1) for b, s in zip(begins, sizes, strict=True)])
-    if sizes.sum() < SHARD_BYTES:
-        classes = window_classes(np.frombuffer(b"".join(contexts), np.uint8), length)[starts]
-    else:
-        # One anchor with more text than a shard holds: its windows' hashes are merged instead.
-        classes = np.concatenate(
-            [[xxhash.xxh3_64_intdigest(c[i : i + length]) for i in range(len(c) - length + 1)] for c in contexts]
-        ).astype(np.uint64)
+    classes = window_classes(np.frombuffer(b"".join(contexts), np.uint8), length)[starts]
     counts = np.repeat(copies, sizes - length + 1)
     ordered = np.argsort(classes, kind="stable")
     values = classes[ordered]
@@ -125,6 +120,37 @@ def _runs(starts: np.ndarray, length: int) -> list[dict]:
     return [{"start": a, "end": b + length} for a, b in zip(first.tolist(), last.tolist(), strict=True)]
 
 
+def count_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """``anchor``, ``context`` and ``spans`` of repeated windows, found by counting the hashes of all windows.
+
+    Each context is hashed by itself, so that those of one anchor can lie in any number of tasks.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in range(0, len(batch), 256):
+                rows = zip(*(c.to_pylist() for c in batch.slice(part, 256).columns), strict=True)
+                out = [
+                    (anchor, context, copies, start, xxhash.xxh3_64_intdigest(data[start : start + length]) - (1 << 63))
+                    for anchor, context, copies, data in rows
+                    for start in range(len(data) - length + 1)
+                ]
+                yield _batch(out, ["anchor", "context", "copies", "start", "window"])
+
+    def join_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(c.to_pylist() for c in batch.columns), strict=True)
+            yield _batch([(a, c, _runs(np.sort(own), length)) for a, c, own in rows], ["anchor", "context", "spans"])
+
+    windows = pieces.select("anchor", "context", "copies", "data").mapInArrow(
+        split, "anchor long, context long, copies long, start long, window long"
+    )
+    # Written, so that the join can divide the rows of a very frequent window among tasks.
+    repeated = materialize(windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window"))
+    starts = windows.join(repeated, "window").groupBy("anchor", "context").agg(F.collect_list("start").alias("starts"))
+    return starts.mapInArrow(join_starts, f"anchor long, context long, spans {SPANS}")
+
+
 def merge_spans(spans: list[dict]) -> list[tuple[int, int]]:
     """Maximal runs that overlapping or touching spans cover."""
     out: list[tuple[int, int]] = []
@@ -166,22 +192,30 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         F.count("*").alias("copies"), F.min(F.struct("doc_key", "start", "end")).alias("at")
     )
     contexts = materialize(contexts)
-    repeated = contexts.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
+    repeated = materialize(
+        contexts.groupBy("anchor")
+        .agg(F.sum("copies").alias("n"), F.sum(F.col("at.end") - F.col("at.start")).alias("size"))
+        .where("n > 1")
+        .select("anchor", (F.col("size") >= SHARD_BYTES).alias("large"))
+    )
     wanted = (
         contexts.join(repeated, "anchor")
         .groupBy("at.doc_key")
-        .agg(F.collect_list(F.struct("anchor", "context", "copies", "at.start", "at.end")).alias("cuts"))
+        .agg(F.collect_list(F.struct("anchor", "context", "copies", "at.start", "at.end", "large")).alias("cuts"))
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, cuts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 data = text.encode()
-                rows = [(c["anchor"], c["context"], c["copies"], data[c["start"] : c["end"]]) for c in cuts]
-                yield _batch(rows, ["anchor", "context", "copies", "data"])
+                rows = [(c["anchor"], c["context"], c["copies"], data[c["start"] : c["end"]], c["large"]) for c in cuts]
+                yield _batch(rows, ["anchor", "context", "copies", "data", "large"])
 
     texts = docs.dropDuplicates(["doc_key"]).join(wanted, "doc_key").select("text", "cuts")
-    pieces = texts.mapInArrow(cut, "anchor long, context long, copies long, data binary")
+    pieces = texts.mapInArrow(cut, "anchor long, context long, copies long, data binary, large boolean")
+    any_large = not repeated.where("large").isEmpty()
+    if any_large:
+        pieces = materialize(pieces)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Fills shards with whole anchors and finds the repeated windows of each."""
@@ -204,9 +238,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             rows = [(r[0], r[1], s) for r, own in zip(shard, starts, strict=True) if (s := _runs(own, length))]
             yield _batch(rows, ["anchor", "context", "spans"])
 
-    verdicts = materialize(
-        pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, f"anchor long, context long, spans {SPANS}")
-    )
+    shards = pieces.where("not large").drop("large").repartition("anchor").sortWithinPartitions("anchor")
+    verdicts = shards.mapInArrow(search, f"anchor long, context long, spans {SPANS}")
+    if any_large:
+        verdicts = verdicts.unionByName(count_windows(pieces.where("large"), length))
+    verdicts = materialize(verdicts)
     spans = (
         found.join(verdicts, ["anchor", "context"])
         .select("doc_key", F.transform("spans", lambda s: F.struct((s["start"] + F.col("start")).alias("start"), (s["end"] + F.col("start")).alias("end"))).alias("spans"))
@@ -237,6 +273,6 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    kinds = {"data": pa.binary(), "spans": _SPANS}
+    kinds = {"data": pa.binary(), "spans": _SPANS, "large": pa.bool_()}
     columns = zip(*rows, strict=True) if rows else [()] * len(names)
     return pa.RecordBatch.from_arrays([pa.array(c, kinds.get(n, pa.int64())) for n, c in zip(names, columns, strict=True)], names=names)

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from gramweave.llm import byte_bpe, chat, fingerprints, quality
+from gramweave.llm import byte_bpe, chat, fingerprints, quality, substrings
 from gramweave.llm.benchmarks import find_benchmark_items
 from gramweave.llm.components import connected_components
 from gramweave.llm.jaccard import similar_documents
@@ -62,8 +62,16 @@ def test_bpe_columns_round_trip(spark, texts):
     assert df.where(tokenizer.decode(F.col("ids")).cast("string") != F.coalesce("text", F.lit(""))).count() == 0
 
 
-@pytest.mark.parametrize("length", [20, 400])
-def test_repeated_strings(spark, texts, length):
+@pytest.mark.parametrize(("length", "shard_bytes"), [(20, 1 << 21), (400, 1 << 21), (20, 100), (400, 2000)])
+def test_repeated_strings(spark, texts, monkeypatch, length, shard_bytes):
+    search = substrings.repeated_starts
+
+    def search_shard(contexts, copies, length):
+        assert sum(map(len, contexts)) < shard_bytes, "one task holds more text than a shard"
+        return search(contexts, copies, length)
+
+    monkeypatch.setattr(substrings, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(substrings, "repeated_starts", search_shard)
     data = [(t or "").encode() for t in texts[:-1]]
     seen = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
     got = {r.doc_id: r for r in remove_repeated_strings(rows(spark, texts[:-1]), length).collect()}
