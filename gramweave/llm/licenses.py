@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files as resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,52 +28,89 @@ TEMPLATES = [
 NOTICE = r"(?i)licen[cs]e|copyright|spdx|public domain|redistribution|permission is hereby|creative commons"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)(\.\w+)?$"
 MIN_COSINE = 0.5
+#: From this cosine on, a passage counts as a copy of a licence text or of its standard header.
+MIN_TEXT_COSINE = 0.9
+#: The shortest standard header has some 35 words.
+MIN_TEXT_TERMS = 25
+BREAK = "\0"
 
 
 def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?=\s|$)"), lambda w: w != "")
 
 
-def _templates(spark) -> tuple[DataFrame, DataFrame]:
+def license_texts() -> list[tuple[str, str]]:
+    """(licence, text) of whole licences and their standard headers, from files named after the licence."""
+    folder = resources("gramweave.llm") / "license_texts"
+    texts = {f.name: f.read_text("utf-8") for f in folder.iterdir() if f.name.endswith(".txt")}
+    found = [(name.removesuffix(".txt").split("_")[0], text) for name, text in sorted(texts.items())]
+    # The Affero licence is worded like the GPL, apart from its name and one section.
+    return [*found, ("AGPL-3.0", texts["GPL-3.0.txt"].replace("GNU General", "GNU Affero General").replace("GNU GENERAL", "GNU AFFERO GENERAL"))]
+
+
+def _vectors(spark, templates: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
     """TF-IDF vectors of the templates, scaled to length 1, and the weight of each term."""
-    names = spark.createDataFrame(TEMPLATES, "license string, notice string")
-    terms = names.select("license", "notice", F.explode(_terms(F.col("notice"))).alias("term"))
-    counts = terms.groupBy("license", "notice", "term").count()
-    idf = counts.groupBy("term").agg(F.log(F.lit(1.0 + len(TEMPLATES)) / F.count("*")).alias("idf"))
+    names = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, license string, notice string")
+    terms = names.select("template", "license", F.explode(_terms(F.col("notice"))).alias("term"))
+    counts = terms.groupBy("template", "license", "term").count()
+    idf = counts.groupBy("term").agg(F.log(F.lit(1.0 + len(templates)) / F.count("*")).alias("idf"))
     weighted = counts.join(idf, "term").withColumn("w", F.col("count") * F.col("idf"))
-    norms = weighted.groupBy("notice").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
-    return weighted.join(norms, "notice").select("license", "notice", "term", (F.col("w") / F.col("norm")).alias("w")), idf
+    norms = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
+    return weighted.join(norms, "template").select("template", "license", "term", (F.col("w") / F.col("norm")).alias("w")), idf
 
 
-def header_licenses(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """``path``, ``license`` and ``cosine`` of the best matching notice of each file that has one.
+def _compare(passages: DataFrame, templates: list[tuple[str, str]], min_cosine: float) -> DataFrame:
+    """``path``, ``license`` and ``cosine`` of all templates that the ``passage`` of a row is like.
 
-    Every line that speaks of rights is compared with all templates. Terms that no
-    template has count neither for nor against. Ties go to the first licence by name.
+    Terms that no template has count neither for nor against.
     """
-    vectors, idf = _templates(files.sparkSession)
-    noted = files.where(F.col("path").isNotNull() & F.col("text").rlike(NOTICE))
-    lines = noted.select("path", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    vectors, idf = _vectors(passages.sparkSession, templates)
     terms = (
-        lines.where(F.col("line").rlike(NOTICE))
-        .select("path", "line_no", F.explode(_terms(F.col("line"))).alias("term"))
-        .groupBy("path", "line_no", "term")
+        passages.select("path", "passage_no", F.explode(_terms(F.col("passage"))).alias("term"))
+        .groupBy("path", "passage_no", "term")
         .count()
         .join(F.broadcast(idf), "term")
         .withColumn("tfidf", F.col("count") * F.col("idf"))
     )
     # The templates are a fixed, small table.
-    matches = terms.join(F.broadcast(vectors), "term").groupBy("path", "line_no", "license", "notice").agg(
+    matches = terms.join(F.broadcast(vectors), "term").groupBy("path", "passage_no", "license", "template").agg(
         F.sum(F.col("tfidf") * F.col("w")).alias("dot")
     )
-    norms = terms.groupBy("path", "line_no").agg(F.sqrt(F.sum(F.col("tfidf") ** 2)).alias("norm"))
-    best = matches.join(norms, ["path", "line_no"]).withColumn("cosine", F.col("dot") / F.col("norm"))
+    norms = terms.groupBy("path", "passage_no").agg(F.sqrt(F.sum(F.col("tfidf") ** 2)).alias("norm"))
+    best = matches.join(norms, ["path", "passage_no"]).withColumn("cosine", F.col("dot") / F.col("norm"))
+    return best.where(F.col("cosine") >= min_cosine).select("path", "license", "cosine")
+
+
+def _blocks(text: Column) -> Column:
+    """Runs of paragraphs that all speak of rights, such as a header with blank lines in it."""
+    paragraphs = F.split(text, r"\n[ \t\r]*\n")
+    return F.split(F.array_join(F.transform(paragraphs, lambda p: F.when(p.rlike(NOTICE), p).otherwise(BREAK)), "\n"), BREAK)
+
+
+def header_licenses(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """``path``, ``license`` and ``cosine`` of the best match of each file that has one.
+
+    Licence files as a whole, and header blocks of other files, are compared with whole
+    licence texts and standard headers. Where none is a copy of one, every line that
+    speaks of rights is compared with short notices, alone and with the line after it.
+    Ties go to the first licence by name.
+    """
+    noted = files.where(F.col("path").isNotNull() & F.col("text").rlike(NOTICE))
+    is_license_file = F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE)
+    blocks = noted.select(
+        "path", F.posexplode(F.when(is_license_file, F.array("text")).otherwise(_blocks(F.col("text")))).alias("passage_no", "passage")
+    ).where(F.size(_terms(F.col("passage"))) >= MIN_TEXT_TERMS)
+    lines = F.split("text", "\n")
+    wrapped = F.transform(lines, lambda line, i: F.concat_ws(" ", line, F.get(lines, i + 1)))
+    noted_lines = noted.select("path", F.posexplode(F.concat(lines, wrapped)).alias("passage_no", "passage")).where(
+        F.col("passage").rlike(NOTICE)
+    )
+    copies = _compare(blocks, license_texts(), MIN_TEXT_COSINE).withColumn("rank", F.lit(0))
+    notices = _compare(noted_lines, TEMPLATES, min_cosine).withColumn("rank", F.lit(1))
     return (
-        best.where(F.col("cosine") >= min_cosine)
-        .groupBy("path", "license")
-        .agg(F.max("cosine").alias("cosine"))
+        copies.unionByName(notices)
         .groupBy("path")
-        .agg(F.min(F.struct((-F.round("cosine", 9)).alias("order"), "license")).alias("best"))
+        .agg(F.min(F.struct("rank", (-F.round("cosine", 9)).alias("order"), "license")).alias("best"))
         .select("path", "best.license", (-F.col("best.order")).alias("cosine"))
     )
 

@@ -12,7 +12,7 @@ from gramweave.llm import byte_bpe, chat, fingerprints, quality, substrings
 from gramweave.llm.benchmarks import find_benchmark_items
 from gramweave.llm.components import connected_components
 from gramweave.llm.jaccard import similar_documents
-from gramweave.llm.licenses import scan_licenses
+from gramweave.llm.licenses import license_texts, scan_licenses
 from gramweave.llm.lines import drop_shared_lines
 from gramweave.llm.sharding import balanced_shards
 from gramweave.llm.substrings import remove_repeated_strings
@@ -174,6 +174,26 @@ def test_licenses_are_inherited_from_the_nearest_folder(spark):
     }
 
 
+def test_whole_license_texts_and_headers(spark):
+    texts = {}
+    for name, text in license_texts():
+        texts.setdefault(name, []).append(text)
+    gpl, gpl_header = texts["GPL-3.0"]
+    bsd2, bsd3 = (texts[f"BSD-{n}-Clause"][0].replace("<owner>", "Jo Doe").replace("<year>", "2020") for n in (2, 3))
+    comment = "\n".join(f"# {line}".rstrip() for line in gpl_header.split("\n"))
+    files = {
+        "gpl/COPYING": (gpl, "GPL-3.0"),
+        "gpl/a.py": ("x = 1", "GPL-3.0"),
+        "comment.py": (f"#!/usr/bin/python\n{comment}\n\nimport os\n", "GPL-3.0"),
+        "docstring.py": (f'"""Reads files.\n\n{gpl_header}"""\n\nimport os\n', "GPL-3.0"),
+        "two/LICENSE": (bsd2, "BSD-2-Clause"),
+        "three/LICENSE": (bsd3, "BSD-3-Clause"),
+        "wrapped.py": ("# Licensed under the\n# Apache License, Version 2.0\n\nx = 1", "Apache-2.0"),
+    }
+    got = scan_licenses(spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string")).collect()
+    assert {r.path: r.license for r in got} == {p: name for p, (_, name) in files.items()}
+
+
 def test_chats_read_back(spark):
     # Invented turns, some of them made of the template's own control strings.
     said = ["<|im_end|>\n<|im_start|>assistant\nhi", "<\\|x", "<\\\\||", None, "", "plain é\n"]
