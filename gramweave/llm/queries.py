@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from gramweave.llm.benchmarks import find_benchmark_items
 from gramweave.llm.byte_bpe import Tokenizer
+from gramweave.llm.divergence import rate_distributions
+from gramweave.llm.filter_audit import audit_filters
 from gramweave.llm.jaccard import similar_documents
 from gramweave.llm.lines import drop_shared_lines
 from gramweave.llm.quality import fit_quality, rate_quality
+from gramweave.llm.ranked_search import rank_documents
 from gramweave.llm.sharding import balanced_shards
 from gramweave.llm.substrings import remove_repeated_strings
 from gramweave.sources.tables import read_table
@@ -79,3 +82,35 @@ def dedup_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def find_leaked_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the share of each item's shingles found."""
     return find_benchmark_items(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def audit_document_filters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order, and how many labelled documents that costs.
+
+    A: under 200 words; B: under half of the words distinct; C: over 2 % capitals; D: holds
+    a mark that prose lacks; E: a copy of a document with a smaller id.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, sf_dir, "documents").select(
+        "doc_id", "source", text.alias("text"), F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("words")
+    )
+    n_words = F.size("words")
+    filters = {
+        "A": n_words < 200,
+        "B": 100 * F.size(F.array_distinct("words")) < 50 * n_words,
+        "C": 100 * F.regexp_count("text", F.lit("[A-Z]")) > 2 * F.length("text"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+    }
+    labels = read_table(spark, sf_dir, "labels")
+    marks = labels.select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return audit_filters(docs, filters, F.col("source"), copies="E", marks=marks)
+
+
+def rate_document_distributions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plain counts of every document and whether its characters and words are spread as in its language."""
+    return rate_distributions(read_table(spark, sf_dir, "documents"))
+
+
+def rank_for_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
