@@ -124,7 +124,8 @@ def _with_distances(described: DataFrame, sample: DataFrame) -> DataFrame:
     """Adds the distances to the mean shares of ``sample`` in each language."""
     size = CLASSES + len(COMMON_WORDS) + 1
     mean = F.array(*[F.avg(F.get("shares", F.lit(i))) for i in range(size)])
-    references = sample.groupBy("language").agg(mean.alias("reference"))
+    # Once written, the small table has a known size, so Spark sends it to all tasks and moves no texts' rows.
+    references = materialize(sample.groupBy("language").agg(mean.alias("reference")))
     joined = described.join(references, "language", "left")
     parts = {"class_distance": (1, CLASSES), "word_distance": (CLASSES + 1, size - CLASSES)}
     for name, (start, length) in parts.items():
@@ -156,7 +157,7 @@ def rate_distributions(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     failed = (n < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * n)
     described = described.withColumn("base_failed", failed)
     first = _with_distances(described, described.where(~failed)).where(~failed)
-    middle = first.groupBy("language").agg(F.percentile_approx("class_distance", F.lit(0.5)).alias("middle"))
+    middle = materialize(first.groupBy("language").agg(F.percentile_approx("class_distance", F.lit(0.5)).alias("middle")))
     near = first.join(middle, "language").where(F.col("class_distance") <= F.col("middle"))
     rated = _with_distances(described, near)
     usual = (F.col("class_distance") <= CLASS_LIMIT + CLASS_SPREAD / F.sqrt(n)) & (
