@@ -103,7 +103,7 @@ def fingerprint_of(text: Column) -> Column:
 
     @F.arrow_udf("string")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(t or "") for t in texts.to_pylist()], pa.string())
+        return pa.array([fingerprint(t.as_py() or "") for t in texts], pa.string())
 
     return fingerprints(text)
 
@@ -113,7 +113,7 @@ def likeness_of(a: Column, b: Column) -> Column:
 
     @F.arrow_udf("double")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = zip(left.to_pylist(), right.to_pylist(), strict=True)
+        pairs = ((x.as_py(), y.as_py()) for x, y in zip(left, right, strict=True))
         return pa.array([None if x is None or y is None else likeness(x, y) for x, y in pairs], pa.float64())
 
     return compare(a, b)

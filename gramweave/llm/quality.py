@@ -49,6 +49,8 @@ LABELLERS = {
 FEATURES = 1 << 16
 WEIGHTS = FEATURES + 1 + len(LABELLERS)
 SAMPLE_ROWS = 5_000
+#: Texts taken out of an Arrow batch at once, to bound a worker's memory.
+SLICE_ROWS = 256
 EM_ROUNDS = 50
 TRAINING_ROUNDS = 120
 
@@ -145,18 +147,18 @@ def train_scorer(described: list[tuple[int, np.ndarray]], targets: np.ndarray) -
 def fit_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
     """Estimates the labellers' accuracies over all ``docs`` and trains the scorer's weights.
 
-    The scorer learns from about ``sample_rows`` documents, picked by a hash of their
+    The scorer learns from about ``sample_rows`` documents, picked by a hash of id and
     text; besides their features only the counts of vote patterns reach the driver.
     Without documents, everything is rated fine.
     """
 
     @F.arrow_udf("int")
     def pattern(texts: pa.Array) -> pa.Array:
-        return pa.array([describe(t or "")[0] for t in texts.to_pylist()], pa.int32())
+        return pa.array([describe(t.as_py() or "")[0] for t in texts], pa.int32())
 
     @F.arrow_udf("array<int>")
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array([describe(t or "")[1] for t in texts.to_pylist()], pa.list_(pa.int32()))
+        return pa.array([describe(t.as_py() or "")[1] for t in texts], pa.list_(pa.int32()))
 
     counted = docs.select(pattern("text").alias("pattern")).groupBy("pattern").count().collect()
     if not counted:
@@ -166,7 +168,7 @@ def fit_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
     numbers, counts = np.array([tuple(r) for r in counted]).T
     posterior = fit_label_model((numbers[:, None] >> np.arange(len(LABELLERS)) & 1).astype(bool), counts.astype(float))
     share = min(1.0, sample_rows / counts.sum())
-    picked = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    picked = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) <= int(share * (1 << 40)))
     sample = picked.select(pattern("text").alias("pattern"), features("text").alias("features")).toArrow()
     if not len(sample):
         return fit_quality(docs, 2 * sample_rows)
@@ -181,10 +183,12 @@ def quality_of(text: Column, weights: np.ndarray) -> Column:
 
     @F.arrow_udf("fine double, junk double, toxic double")
     def rate(texts: pa.Array) -> pa.Array:
-        own = [t or "" for t in texts.to_pylist()]
-        blank = np.array([not WORD.search(t) for t in own], bool)
-        p = _Batch([describe(t) for t in own]).probabilities(weights).astype(float)
-        p[blank] = np.eye(CLASSES)[JUNK]
+        p = np.zeros((len(texts), CLASSES))
+        for at in range(0, len(texts), SLICE_ROWS):
+            own = [t.as_py() or "" for t in texts.slice(at, SLICE_ROWS)]
+            part = p[at : at + SLICE_ROWS]
+            part[:] = _Batch([describe(t) for t in own]).probabilities(weights)
+            part[[not WORD.search(t) for t in own]] = np.eye(CLASSES)[JUNK]
         return pa.StructArray.from_arrays([pa.array(c) for c in p.T], names=["fine", "junk", "toxic"])
 
     return rate(text)
