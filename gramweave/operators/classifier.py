@@ -223,6 +223,10 @@ class NaiveBayesModel:
     ``classes``: keys..., label, n_docs, prior, log_prior, n_grams, total_tf,
     total_weight, unseen_loglik.
     ``training_size``: keys..., n_occurrences (the N of the IDF).
+
+    A model for several ``alphas`` has the key ``alpha`` in ``classes`` only. Its gram
+    table holds no alpha and is stored once: (keys..., label, gram, tf, df, weight,
+    total_weight). Alpha is applied when documents are scored.
     """
 
     grams: DataFrame
@@ -234,6 +238,12 @@ class NaiveBayesModel:
     token_filter: TokenPredicate | None = None
     keys: tuple[str, ...] = field(default_factory=tuple)
     small_classes: bool = True
+    alphas: tuple[float, ...] = ()
+
+    @property
+    def gram_keys(self) -> tuple[str, ...]:
+        """Keys of the gram table."""
+        return tuple(k for k in self.keys if not (self.alphas and k == "alpha"))
 
     def candidates(self, prior: str = "raw") -> DataFrame:
         """Classes that can be predicted (at least one gram), with the prior to add."""
@@ -246,11 +256,19 @@ class NaiveBayesModel:
         return _small(cands, self.small_classes)
 
     def gains(self) -> DataFrame:
-        """Per (label, gram): ln(1 + w / alpha) = loglik - unseen, which is never negative."""
-        a = _alpha_col(self.alpha)
-        return self.grams.select(
-            *self.keys, LABEL, GRAM, "loglik", F.log1p(F.col("weight") / a).alias("gain")
-        )
+        """The gram table with gain = ln(1 + w / alpha) = loglik - unseen, which is never negative."""
+        if self.alphas:
+            return self.grams
+        gain = F.log1p(F.col("weight") / _alpha_col(self.alpha))
+        return self.grams.select(*self.keys, LABEL, GRAM, "loglik", gain.alias("gain"))
+
+    def likelihoods(self) -> DataFrame:
+        """(keys..., label, gram, loglik) of every gram that a class has seen."""
+        if not self.alphas:
+            return self.grams.select(*self.keys, LABEL, GRAM, "loglik")
+        alpha = F.explode(F.array(*map(F.lit, self.alphas))).alias("alpha")
+        loglik = F.log((F.col("weight") + F.col("alpha")) / (F.col("total_weight") + F.col("alpha") * _vsize_col(self.vsize)))
+        return self.grams.select("*", alpha).select(*self.keys, LABEL, GRAM, loglik.alias("loglik"))
 
 
 def fit(
@@ -318,27 +336,30 @@ def fit_counts(
     totals = class_totals(weights, keys)
     model_alpha: float | str = float(alpha) if not isinstance(alpha, (list, tuple)) else "alpha"
     priors = class_priors(label_map, keys)
-    if isinstance(alpha, (list, tuple)):
-        grid = F.explode(F.array(*[F.lit(float(x)) for x in alpha])).alias("alpha")
-        weights = weights.select(grid, "*")
-        totals = totals.select(grid, "*")
-        priors = priors.select(grid, "*")
-        keys = ("alpha", *keys)
-    table = materialize(
-        smoothed_likelihoods(weights, totals, model_alpha, v, keys, small=small).select(
-            *keys, LABEL, GRAM, "tf", "df", "weight", "loglik", "total_weight", "n_occ"
-        )
-    )
-    grams = table.select(*keys, LABEL, GRAM, "tf", "df", "weight", "loglik")
+    alphas = tuple(map(float, alpha)) if isinstance(alpha, (list, tuple)) else ()
+    if alphas:
+        weighted = weights.join(_small(totals.select(*keys, LABEL, "total_weight"), small), [*keys, LABEL])
+        values = ["weight", "total_weight"]
+    else:
+        weighted = smoothed_likelihoods(weights, totals, model_alpha, v, keys, small=small)
+        values = ["weight", "loglik", "total_weight"]
+    table = materialize(weighted.select(*keys, LABEL, GRAM, "tf", "df", *values, "n_occ"))
+    grams = table.select(*keys, LABEL, GRAM, "tf", "df", *(values if alphas else values[:-1]))
     per_class = table.groupBy(*keys, LABEL).agg(
         F.count(F.lit(1)).alias("n_grams"),
         F.sum("tf").alias("total_tf"),
         F.first("total_weight").alias("total_weight"),
     )
+    size = table.groupBy(*keys).agg(F.max("n_occ").alias("n_occurrences")) if keys else table.agg(
+        F.coalesce(F.max("n_occ"), F.lit(0)).cast("bigint").alias("n_occurrences")
+    )
+    per_class = priors.join(per_class, [*keys, LABEL], "left")
+    if alphas:
+        grid = F.explode(F.array(*map(F.lit, alphas))).alias("alpha")
+        per_class, keys = per_class.select(grid, "*"), ("alpha", *keys)
     a = _alpha_col(model_alpha)
     classes = (
-        priors.join(per_class, [*keys, LABEL], "left")
-        .na.fill({"n_grams": 0, "total_tf": 0, "total_weight": 0.0})
+        per_class.na.fill({"n_grams": 0, "total_tf": 0, "total_weight": 0.0})
         .withColumn("unseen_loglik", F.log(a / (F.col("total_weight") + a * _vsize_col(v))))
         .select(
             *keys,
@@ -352,10 +373,7 @@ def fit_counts(
             "unseen_loglik",
         )
     )
-    size = table.groupBy(*keys).agg(F.max("n_occ").alias("n_occurrences")) if keys else table.agg(
-        F.coalesce(F.max("n_occ"), F.lit(0)).cast("bigint").alias("n_occurrences")
-    )
-    return NaiveBayesModel(grams, classes, size, n, model_alpha, v, token_filter, keys, small)
+    return NaiveBayesModel(grams, classes, size, n, model_alpha, v, token_filter, keys, small, alphas)
 
 
 def test_grams(
@@ -405,13 +423,19 @@ def shared_scores(
     model: NaiveBayesModel, counts: DataFrame, id_col: str = "doc_id"
 ) -> DataFrame:
     """Per (document, class) sharing at least one gram: gain, seen occurrences and their loglik sum."""
-    on = [*_join_keys(model, counts), GRAM]
+    on = [*(k for k in model.gram_keys if k in counts.columns), GRAM]
     joined = counts.join(model.gains(), on)
-    return joined.groupBy(*model.keys, id_col, "m", LABEL).agg(
-        F.sum(F.col("x") * F.col("gain")).alias("gain"),
-        F.sum("x").alias("n_seen"),
-        F.sum(F.col("x") * F.col("loglik")).alias("seen_loglik"),
-    )
+    x, group = F.col("x"), [*model.gram_keys, id_col, "m", LABEL]
+    if not model.alphas:
+        sums = [F.sum(x * F.col("gain")).alias("gain"), F.sum("x").alias("n_seen"), F.sum(x * F.col("loglik")).alias("seen_loglik")]
+        return joined.groupBy(*group).agg(*sums)
+    # The grams are joined once; each alpha only adds a sum.
+    gains = [F.sum(x * F.log1p(F.col("weight") / a)).alias(f"_gain_{i}") for i, a in enumerate(model.alphas)]
+    summed = joined.groupBy(*group).agg(F.sum("x").alias("n_seen"), *gains)
+    each = F.array(*[F.struct(F.lit(a).alias("alpha"), F.col(f"_gain_{i}").alias("gain")) for i, a in enumerate(model.alphas)])
+    unseen = model.classes.select(*model.keys, LABEL, "unseen_loglik")
+    scored = summed.select(*group, "n_seen", F.inline(each)).join(_small(unseen, model.small_classes), [*model.keys, LABEL])
+    return scored.withColumn("seen_loglik", F.col("gain") + F.col("n_seen") * F.col("unseen_loglik")).drop("unseen_loglik")
 
 
 def _pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -487,20 +511,33 @@ def lookup_likelihood(
     counts = counts.drop("m").withColumnRenamed("x", "tf")
     tkeys = _join_keys(model, counts)
     cands = model.candidates().select(*model.keys, LABEL, "unseen_loglik")
-    pairs = _pairs(counts, cands, tkeys)
-    seen = model.grams.select(*model.keys, LABEL, GRAM, F.col("loglik").alias("_ll"))
-    j = pairs.join(seen, [*model.keys, LABEL, GRAM], "left")
-    return j.select(
+    known = counts.join(likelihood_maps(model, tkeys), [*tkeys, GRAM], "left")
+    own = F.element_at("seen_by", F.struct(*_map_key(model, tkeys)))
+    return _pairs(known, cands, tkeys).select(
         *model.keys,
         id_col,
         GRAM,
         LABEL,
         "tf",
-        F.coalesce("_ll", "unseen_loglik").alias("loglik"),
-        F.col("_ll").isNotNull().alias("seen"),
+        F.coalesce(own, "unseen_loglik").alias("loglik"),
+        own.isNotNull().alias("seen"),
     )
 
 
+def _map_key(model: NaiveBayesModel, by: Sequence[str]) -> list[str]:
+    return [*(k for k in model.keys if k not in by), LABEL]
+
+
+def likelihood_maps(model: NaiveBayesModel, by: Sequence[str] = ()) -> DataFrame:
+    """One row per (by..., gram): ``seen_by`` maps each class that saw the gram to its loglik.
+
+    Map keys are structs of the model's other keys and the label. A gram has at most one entry
+    per class, so joining documents on the gram alone brings all of its classes at once.
+    """
+    entry = F.struct(F.struct(*_map_key(model, by)), "loglik")
+    return model.likelihoods().groupBy(*by, GRAM).agg(F.map_from_entries(F.collect_list(entry)).alias("seen_by"))
+
+
 def class_scores(
     model: NaiveBayesModel,
     test_docs: DataFrame,
@@ -521,6 +558,19 @@ def class_scores(
     return j.select(*model.keys, id_col, LABEL, total.alias("loglik_sum"))
 
 
+def document_scores(model: NaiveBayesModel, counts: DataFrame, id_col: str = "doc_id", prior: str = "raw") -> DataFrame:
+    """Score of every (document, candidate), prior included, from the documents' term counts.
+
+    Adds up like ``predict``, so that both agree on the best class.
+    """
+    docs = predictable_documents(counts, id_col)
+    tkeys = _join_keys(model, docs)
+    gains = shared_scores(model, counts, id_col).select(*model.keys, id_col, LABEL, "gain")
+    pairs = _pairs(docs, model.candidates(prior), tkeys).join(gains, [*model.keys, id_col, LABEL], "left")
+    base = F.col("prior_value") + F.col("m") * F.col("unseen_loglik")
+    return pairs.select(*model.keys, id_col, LABEL, (base + F.coalesce("gain", F.lit(0.0))).alias("score"))
+
+
 def add_prior(
     model: NaiveBayesModel, scores: DataFrame, id_col: str = "doc_id", prior: str = "raw"
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramweave.functions.text import document_id
+from gramweave.session import materialize
 
 CORPUS_COLUMNS = ["path", "file_type", "name", "generation", "landed_at", "size_bytes", "content"]
 
@@ -59,34 +60,27 @@ def relanded_objects(landings: DataFrame) -> DataFrame:
     """Per path: landings, versions, distinct bodies, first/last landing, current generation,
     and whether some earlier body is a strict prefix of the current one (a truncated copy).
 
-    Distinct bodies are found with a (path, content) aggregate, so the copies
-    of a hot path collapse map-side; only the few distinct bodies of a path
-    are compared with its current body.
+    Bodies are told apart by their length and digest. Only paths with more than one body have
+    their texts moved and compared with the current one.
     """
-    stats = landings.groupBy("path").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("generation").alias("n_versions"),
-        F.min("landed_at").alias("first_landed"),
-        F.max("landed_at").alias("last_landed"),
-    )
-    bodies = landings.where(F.col("content").isNotNull()).select("path", "content").distinct()
-    current = current_corpus(landings).select(
-        "path", F.col("generation").alias("current_generation"), F.col("content").alias("_cur")
-    )
-    cmp = bodies.join(current, "path").groupBy("path").agg(
-        F.count(F.lit(1)).alias("n_contents"),
-        F.max(
-            (F.length("content") < F.length("_cur")) & F.startswith(F.col("_cur"), F.col("content"))
-        ).alias("had_truncated"),
+    arrived = F.col("content").isNotNull()
+    body = F.when(arrived, F.concat_ws(" ", F.length("content"), F.sha2("content", 256)))
+    stats = materialize(
+        landings.select("path", "generation", "landed_at", body.alias("_body"))
+        .groupBy("path")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_distinct("generation").alias("n_versions"),
+            F.count_distinct("_body").alias("n_contents"),
+            F.min("landed_at").alias("first_landed"),
+            F.max("landed_at").alias("last_landed"),
+            F.max(F.when(F.col("_body").isNotNull(), F.col("generation"))).alias("current_generation"),
+        )
     )
-    out = stats.join(current.drop("_cur"), "path", "left").join(cmp, "path", "left")
-    return out.select(
-        "path",
-        "n_rows",
-        "n_versions",
-        F.coalesce(F.col("n_contents"), F.lit(0)).cast("bigint").alias("n_contents"),
-        "first_landed",
-        "last_landed",
-        "current_generation",
-        F.coalesce(F.col("had_truncated"), F.lit(False)).alias("had_truncated"),
+    several = landings.where(arrived).join(stats.where("n_contents > 1").select("path"), "path", "left_semi")
+    current = current_corpus(several).select("path", F.col("content").alias("_cur"))
+    truncated = (F.length("content") < F.length("_cur")) & F.startswith(F.col("_cur"), F.col("content"))
+    flags = several.select("path", "content").distinct().join(current, "path").groupBy("path").agg(F.max(truncated).alias("_cut"))
+    return stats.join(flags, "path", "left").select(
+        *stats.columns, F.coalesce(F.col("_cut"), F.lit(False)).alias("had_truncated")
     )

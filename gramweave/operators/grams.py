@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gramweave.functions.text import TokenPredicate, gram_array, keep_tokens, tokens
+from gramweave.session import materialize
 
 
 SPLITS_PER_CORE = 4
@@ -95,3 +96,26 @@ def ngram_occurrences(
     extra = list(keep or [])
     g = with_grams(spread(docs.select(id_col, text_col, *extra)), n, text_col, token_filter)
     return g.select(id_col, *extra, F.explode("grams").alias("gram"))
+
+
+def count_piece_ngrams(
+    pieces: DataFrame, n: int = 2, token_filter: TokenPredicate | None = None, by: str = "file_name", order: str = "start"
+) -> DataFrame:
+    """How often each n-gram occurs in texts that are given in pieces: (by, gram, n_occurrences).
+
+    Counts are those of the whole texts, whose pieces must end between tokens. Each piece
+    gets the next n - 1 kept tokens of its text to complete its last grams, from as many pieces
+    as it takes. Only these few tokens of each piece are sorted; no text is put together.
+    """
+    if n < 1:
+        raise ValueError(f"n must be at least 1, got {n}")
+    kept = pieces.select(by, order, keep_tokens(tokens("text"), token_filter).alias("own")).where(F.size("own") > 0)
+    if n > 1:
+        kept = materialize(kept)
+        # Every piece here has a token, so the next n - 1 pieces have all that is needed.
+        following = Window.partitionBy(by).orderBy(order).rowsBetween(1, n - 1)
+        heads = kept.select(by, order, F.slice("own", 1, n - 1).alias("head"))
+        tails = heads.select(by, order, F.slice(F.flatten(F.collect_list("head").over(following)), 1, n - 1).alias("tail"))
+        kept = kept.join(tails, [by, order]).select(by, F.concat("own", "tail").alias("own"))
+    grams = kept.select(by, F.explode(gram_array("own", n)).alias("gram"))
+    return grams.groupBy(by, "gram").agg(F.count("*").alias("n_occurrences"))

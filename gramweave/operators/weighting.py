@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gramweave.functions.text import TokenPredicate
+from gramweave.operators.grams import ngram_occurrences
+
 
 def fail_when(df: DataFrame, condition: Column, message: Column | str) -> DataFrame:
     """Keep every row, but fail the job on any row where ``condition`` holds.
@@ -18,24 +21,16 @@ def fail_when(df: DataFrame, condition: Column, message: Column | str) -> DataFr
 
 
 def rekey(
-    occurrences: DataFrame,
-    label_map: DataFrame,
-    key: str = "doc_id",
-    label_col: str = "label",
-    value_col: str = "gram",
+    docs: DataFrame, n: int = 1, token_filter: TokenPredicate | None = None, key: str = "doc_id", label_col: str = "label"
 ) -> DataFrame:
-    """Replace each occurrence's document key by the document's label.
+    """Gram occurrences of labelled documents under their label: one (label, gram) row per occurrence.
 
-    A missing or null label fails the job, as a dictionary lookup would.
+    The label sits on the document's row before its grams are taken out, so no table of
+    occurrences is joined. A document with grams and no label fails the job.
     """
-    labels = label_map.select(key, label_col)
-    joined = occurrences.join(labels, key, "left")
-    checked = fail_when(
-        joined,
-        F.col(label_col).isNull(),
-        F.concat(F.lit("no label for document "), F.col(key).cast("string")),
-    )
-    return checked.select(label_col, value_col)
+    occurrences = ngram_occurrences(docs, n, key, token_filter=token_filter, keep=[label_col])
+    message = F.concat(F.lit("no label for document "), F.col(key).cast("string"))
+    return fail_when(occurrences, F.col(label_col).isNull(), message).select(label_col, "gram")
 
 
 def term_frequencies(

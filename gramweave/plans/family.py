@@ -25,7 +25,9 @@ from gramweave.operators import classifier as nb
 from gramweave.operators import corpus as cp
 from gramweave.operators import evaluation as ev
 from gramweave.operators import labels as lb
+from gramweave.operators.explain import explain_predictions as explain
 from gramweave.operators.ranking import top_k
+from gramweave.operators.saved_models import model_rows, read_model, write_model
 from gramweave.plans.reporting import warn_rows
 from gramweave.session import materialize, scratch_path
 from gramweave.sources import label_files as lf
@@ -95,10 +97,11 @@ def family_data(f: Feed, kind: str = "bytes", bucket: str = BUCKET) -> FamilyDat
         F.col("name").alias("doc_id"), "label", F.col("content").alias("text")
     )
     label_map = train_labels.where(F.col("label").isNotNull()).select(F.col("name").alias("doc_id"), "label")
-    left_out = t.where(F.col("label").isNull() | F.col("content").isNull()).select(
-        F.col("name").alias("doc_id"),
-        F.when(F.col("label").isNull(), "no_label").otherwise("no_document").alias("reason"),
-    )
+    # Looked up by path, so that this report moves no texts.
+    paths = train_labels.withColumn("path", cp.object_path(bucket, kind, F.col("name")))
+    absent = paths.join(cp.landed_paths(f.dump_files), "path", "left_anti").withColumn("reason", F.lit("no_document"))
+    unlabelled = paths.where("label is null").withColumn("reason", F.lit("no_label"))
+    left_out = unlabelled.unionByName(absent.where("label is not null")).select(F.col("name").alias("doc_id"), "reason")
     test_docs = documents_for(test_names.select("name"), f.dump_files, kind, bucket)
     test = test_docs.where(F.col("content").isNotNull()).select(
         F.col("name").alias("doc_id"), F.col("content").alias("text")
@@ -187,34 +190,6 @@ def score_lists(lists: DataFrame, predictions: DataFrame, expected: DataFrame) -
     )
 
 
-def write_model(model: nb.NaiveBayesModel, path: str) -> None:
-    """Store a model as Parquet tables: grams/, classes/ and params/ (n, alpha, vsize, N)."""
-    model.grams.write.mode("overwrite").parquet(f"{path}/grams")
-    model.classes.write.mode("overwrite").parquet(f"{path}/classes")
-    model.training_size.select(
-        F.lit(model.n).alias("n"),
-        F.lit(float(model.alpha)).alias("alpha"),
-        F.lit(float(model.vsize)).alias("vsize"),
-        "n_occurrences",
-    ).write.mode("overwrite").parquet(f"{path}/params")
-
-
-def read_model(spark: SparkSession, path: str, token_filter: TokenPredicate | None = None) -> nb.NaiveBayesModel:
-    """Load a model written by ``write_model``."""
-    params = spark.read.parquet(f"{path}/params").first()
-    classes = spark.read.parquet(f"{path}/classes")
-    return nb.NaiveBayesModel(
-        grams=spark.read.parquet(f"{path}/grams"),
-        classes=classes,
-        training_size=spark.read.parquet(f"{path}/params").select("n_occurrences"),
-        n=int(params["n"]),
-        alpha=float(params["alpha"]),
-        vsize=float(params["vsize"]),
-        token_filter=token_filter,
-        small_classes=classes.count() <= nb.MAX_BROADCAST_CLASSES,
-    )
-
-
 def fit_model(
     spark: SparkSession,
     tables_dir: str,
@@ -223,7 +198,7 @@ def fit_model(
     vsize: float | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Train on the labelled train-list samples and write the model tables.
+    """Train on the labelled train-list samples and write the model tables to the new folder ``output_dir``.
 
     Returns the (label, gram) table: tf, df, weight and loglik.
     """
@@ -245,11 +220,30 @@ def predict_with_model(spark: SparkSession, tables_dir: str, model_dir: str | No
     if model_dir is None:
         write_model(fit_family(d), path)
     model = read_model(spark, path)
-    pred = nb.predict(model, d.test)
+    pred = materialize(nb.predict(model, d.test))
     sinks.write_prediction_object(pred, f"{path}/predictions")
     return pred
 
 
+def model_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the hex-byte bigram model, save it, and return what a job reads that only knows the folder.
+
+    One row per (label, gram) with the values of the class and the model's parameters.
+    """
+    out = output_dir or scratch_path(spark, "model")
+    write_model(fit_family(family_data(feed(spark, tables_dir)), n=2, token_filter=hex_byte), out)
+    return model_rows(read_model(spark, out, n=2, token_filter="hex_byte"))
+
+
+def explain_predictions(spark: SparkSession, tables_dir: str, model_dir: str | None = None, k: int = 10) -> DataFrame:
+    """The grams that spoke most for each test sample's family against the runner-up.
+
+    Uses the saved model in ``model_dir``, or trains one on the train lists.
+    """
+    d = family_data(feed(spark, tables_dir))
+    return explain(read_model(spark, model_dir) if model_dir else fit_family(d), d.test, k)
+
+
 def predict_family_csv_labels(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
     """Train with labels from the 'name, label' CSV files, then classify the test lists.
 

@@ -22,6 +22,7 @@ from gramweave.plans.family import BUCKET, check_file_type, documents_for, famil
 from gramweave.plans.reporting import warn_rows
 from gramweave.session import materialize, scratch_path
 from gramweave.sources import files as fl
+from gramweave.sources.fetch import MissingObjects
 from gramweave.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -87,26 +88,6 @@ def read_manifest(
     return rows.select("list_name", "line_no", "name", "path")
 
 
-class MissingObjects(RuntimeError):
-    """Raised after a landing run when some named objects were not found.
-
-    ``missing`` is the table of every missing path, stored at ``path``; the
-    message names the first few of them and where the table is.
-    """
-
-    def __init__(self, count: int, sample: list[str], missing: DataFrame, path: str):
-        more = ", ..." if count > len(sample) else ""
-        super().__init__(f"{count} objects not found: {', '.join(sample)}{more}; all are listed in {path}")
-        self.path = path
-        self.count = count
-        self.sample = sample
-        self.missing = missing
-
-
-# Missing paths named in the error message.
-MAX_NAMED = 20
-
-
 def resolve_samples(
     spark: SparkSession,
     tables_dir: str,
@@ -147,9 +128,7 @@ def land_samples(resolved: DataFrame, target: str, strict: bool = True) -> DataF
     missing = spark.read.parquet(path)
     log.warning("objects not found are listed in %s", path)
     if strict:
-        sample = [r.path for r in missing.orderBy("path").limit(MAX_NAMED).collect()]
-        if sample:
-            raise MissingObjects(missing.count(), sample, missing, path)
+        MissingObjects.raise_for(missing, "path")
     return missing
 
 
@@ -159,13 +138,13 @@ def fetch_samples(
     file_type: str = "bytes",
     lists: Sequence[str] | None = None,
     target: str | None = None,
-    strict: bool = False,
+    strict: bool = True,
 ) -> DataFrame:
     """Land the object of every distinct name of the chosen lists in the table at ``target``.
 
-    Returns all names with their object, null when it never landed. Names without
-    one are written as a table, whose path is logged; with ``strict`` the run fails
-    after landing the others.
+    Names without an object fail the run with ``MissingObjects`` after the others have
+    landed. Without ``strict`` they are only written as a table, whose path is logged.
+    Returns all names with their object, null when it never landed.
     """
     resolved = materialize(resolve_samples(spark, tables_dir, file_type, lists))
     land_samples(resolved, target or scratch_path(spark, "landed"), strict)

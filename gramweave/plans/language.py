@@ -224,9 +224,8 @@ def ngrams(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
 def rekey(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unigram occurrences of labelled documents re-keyed to their quality label."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    docs = read_table(spark, tables_dir, "documents").join(labels.select("doc_id"), "doc_id", "left_semi")
-    occ = gr.ngram_occurrences(docs, 1)
-    return wt.rekey(occ, labels)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return wt.rekey(docs)
 
 
 def _binary(spark, tables_dir, label: str) -> DataFrame:

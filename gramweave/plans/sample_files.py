@@ -8,17 +8,22 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gramweave.functions.text import TokenPredicate
+from gramweave.functions.text import TokenPredicate, hex_byte
 from gramweave.operators import classifier as nb
 from gramweave.operators import labels as lb
+from gramweave.operators.grams import count_piece_ngrams
 from gramweave.plans.family import merge_lines, score_lists
+from gramweave.plans.reporting import warn_rows
 from gramweave.session import materialize, scratch_path
 from gramweave.sources import sinks
-from gramweave.sources.files import file_name, read_lines
+from gramweave.sources.files import list_files, read_files, read_lines
+from gramweave.sources.label_files import parse_label_csv
+from gramweave.sources.pieces import PIECE_BYTES, SPLIT_BYTES, read_pieces
 
 log = logging.getLogger(__name__)
 
@@ -29,20 +34,15 @@ def list_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def read_samples(spark: SparkSession, folder: str, names: DataFrame, extension: str) -> tuple[DataFrame, DataFrame]:
-    """The files ``<folder>/<name><extension>`` of ``names``: (name, text), and the names whose file is missing or empty.
+    """The files ``<folder>/<name><extension>`` of ``names``: (name, text), and the names without a file.
 
-    Only the listed files are opened: their names become a filter on the file
-    listing, which Spark keeps on its driver in any case.
+    The folder's listing is joined with the names, and tasks then open only the files that are left.
     """
-    wanted = names.select(F.concat("name", F.lit(extension)).alias("file")).distinct()
-    files = [r.file for r in wanted.collect()]
-    name = F.expr(f"substring(file, 1, length(file) - {len(extension)})").alias("name")
-    texts = spark.read.text(folder, wholetext=True).where(file_name().isin(files))
-    present = spark.read.format("binaryFile").load(folder).select(file_name().alias("file"))
-    return (
-        texts.select(file_name().alias("file"), F.col("value").alias("text")).select(name, "text"),
-        wanted.join(present, "file", "left_anti").select(name),
-    )
+    wanted = names.select("name", F.concat("name", F.lit(extension)).alias("file_name")).distinct()
+    found = materialize(wanted.join(list_files(spark, folder), "file_name", "left"))
+    texts = read_files(found.where("size_bytes is not null"), folder)
+    name = F.expr(f"substring(file_name, 1, length(file_name) - {len(extension)})").alias("name")
+    return texts.select(name, F.col("content").alias("text")), found.where("size_bytes is null").select("name")
 
 
 def classify_files(
@@ -66,7 +66,7 @@ def classify_files(
     with a prediction; ``expected`` is null without a label. Writes under
     ``output_dir``: ``predictions/`` with one JSON object per test file, ``scores/``
     with matches, total and accuracy, and ``left_out/`` with the names that lack a
-    label or whose sample file is missing or empty.
+    label or a sample file.
     """
     nb.check_params(n, alpha)
     out = output_dir or scratch_path(spark, "classified-files")
@@ -79,8 +79,8 @@ def classify_files(
     train_texts, no_train_text = read_samples(spark, train_dir, labelled, extension)
     test_texts, no_test_text = read_samples(spark, test_dir or train_dir, test, extension)
     reasons = [(labelled.where("label is null"), "no_label"), (no_train_text, "no_train_text"), (no_test_text, "no_test_text")]
-    for rows, reason in reasons:
-        rows.select("name", F.lit(reason).alias("reason")).write.mode("append").parquet(f"{out}/left_out")
+    left_out = reduce(DataFrame.unionByName, [rows.select("name", F.lit(reason).alias("reason")) for rows, reason in reasons])
+    left_out.write.mode("overwrite").parquet(f"{out}/left_out")
 
     texts = train_texts.withColumnRenamed("name", "doc_id").join(label_map, "doc_id")
     model = nb.fit(texts, label_map, n=n, alpha=alpha, vsize=vsize, token_filter=token_filter)
@@ -106,3 +106,48 @@ def merge_files(spark: SparkSession, names_path: str, labels_path: str, output_p
         list_lines(spark, path).withColumn("list_name", F.lit(names_path)) for path in (names_path, labels_path)
     )
     return merge_lines(names, labels, output_path)
+
+
+def merge_folders(spark: SparkSession, names_dir: str, labels_dir: str, output_dir: str) -> DataFrame:
+    """Merge each name file of a folder with the label file of the same name into 'name, label' lines.
+
+    Writes one text file per list to the new folder ``output_dir``, as ``list_name=<name>/part-*``.
+    Lists whose files have different line counts are not written. They are logged and
+    returned with both counts: (list_name, first_lines, second_lines).
+    """
+    pairs, rejected = lb.zip_lines(list_lines(spark, names_dir), list_lines(spark, labels_dir))
+    fields = ["list_name", "first_lines", "second_lines"]
+    rejected = materialize(rejected.select(fields))
+    warn_rows(rejected, log, "list %s is not merged: %d name lines, %d label lines", fields, ["list_name"])
+    lines = pairs.select("list_name", "line_no", F.concat("a", F.lit(", "), "b").alias("line"))
+    merged = lines.repartition("list_name").sortWithinPartitions("list_name", "line_no").select("list_name", "line")
+    merged.write.partitionBy("list_name").option("lineSep", "\n").text(output_dir)
+    return rejected
+
+
+def read_label_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Label map of every list that ``merge_folders`` wrote: (list_name, doc_id, line_no, label).
+
+    A file with a line that is not exactly 'name, label' is logged and gives no rows. Of
+    repeated names the last line counts.
+    """
+    lines = read_lines(spark, folder, partition="list_name").select("list_name", "line_no", F.col("raw").alias("line"))
+    pairs, invalid = parse_label_csv(lines, "list_name")
+    warn_rows(invalid, log, "merged file of list %s is invalid: first bad line %d", ["list_name", "first_bad_line"], ["list_name"])
+    return pairs.select("list_name", "doc_id", "line_no", "label")
+
+
+def count_file_ngrams(
+    spark: SparkSession,
+    folder: str,
+    n: int = 2,
+    token_filter: TokenPredicate | None = hex_byte,
+    split_bytes: int = SPLIT_BYTES,
+    piece_bytes: int = PIECE_BYTES,
+) -> DataFrame:
+    """How often each n-gram occurs in each file of a folder: (file_name, gram, n_occurrences).
+
+    For files that are too large for one task: tasks read ranges of them, and the counts
+    equal those of each file read whole.
+    """
+    return count_piece_ngrams(read_pieces(spark, folder, split_bytes, piece_bytes), n, token_filter)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     LongType,
     StringType,
     StructField,
@@ -24,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gramweave.operators import classifier as nb
 from gramweave.operators import corpus as cp
+from gramweave.sources.label_files import read_predictions
 from gramweave.sources.store import BatchTable
 
 LANDING_SCHEMA = StructType(
@@ -67,6 +69,8 @@ DOC_COUNT_SCHEMA = StructType(
     ]
 )
 
+LATE_SCHEMA = StructType([StructField("day", DateType()), StructField("late_landings", LongType())])
+
 CLASS_COUNT_SCHEMA = StructType(
     [
         StructField("label", StringType()),
@@ -233,3 +237,38 @@ def class_counts(spark: SparkSession, class_path: str) -> DataFrame:
     """The maintained (label, gram, tf) counts, without grams whose count fell to zero."""
     changes = BatchTable(spark, class_path, CLASS_COUNT_SCHEMA).read()
     return changes.groupBy("label", "gram").agg(F.sum("tf").alias("tf")).where(F.col("tf") > 0)
+
+
+def prediction_times(dumps: DataFrame, bucket: str, kind: str = "bytes") -> DataFrame:
+    """When each sample was first predicted by a saved run: (path, predicted_at), the path of its file."""
+    rows, _ = read_predictions(dumps)
+    runs = dumps.groupBy("run_id").agg(F.first("written_at").alias("written_at"))
+    first = rows.join(runs, "run_id").groupBy("doc_id").agg(F.min("written_at").alias("predicted_at"))
+    return first.select(cp.object_path(bucket, kind, F.col("doc_id")).alias("path"), "predicted_at")
+
+
+def run_late_landings(landings: DataFrame, predicted: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+    """Count landings that arrive after their sample was predicted, from a landing stream.
+
+    ``predicted`` comes from ``prediction_times``. The log repeats rows, also in later batches, so
+    the stream remembers each late (path, generation) that it has counted. It has no watermark, as
+    a landing may turn up at any time; what it remembers grows with the late landings only.
+    """
+    spark = landings.sparkSession
+    table = BatchTable(spark, table_path, LATE_SCHEMA)
+    arrived = landings.where("content is not null").select("path", "generation", "landed_at")
+    late = arrived.join(predicted, "path").where("landed_at > predicted_at").dropDuplicates(["path", "generation"])
+    # The UTC day, whatever the time zone of the session.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("landed_at") / 86_400_000_000).cast("int"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(day.alias("day")).agg(F.count("*").alias("late_landings"))
+        table.write(counts, batch_name(spark, checkpoint, batch_id))
+
+    return _start(late, store, checkpoint)
+
+
+def late_landings(spark: SparkSession, table_path: str) -> DataFrame:
+    """Late landings per UTC day of all batches: (day, late_landings)."""
+    rows = BatchTable(spark, table_path, LATE_SCHEMA).read()
+    return rows.groupBy("day").agg(F.sum("late_landings").alias("late_landings"))

@@ -31,7 +31,7 @@ def test_classify_files(spark, scratch):
     assert scores == {"t": (1, 2, 0.5), "u": (0, 0, None)}
     left_out = {tuple(r) for r in spark.read.parquet(f"{out}/left_out").collect()}
     assert left_out == {("bare", "no_label"), ("gone", "no_test_text")} | {
-        (name, "no_train_text") for name in ("bare", "none", "empty")
+        (name, "no_train_text") for name in ("bare", "none")
     }
     for folder, expected in (("list_name=t", {"t1": "1", "t2": "2"}), ("list_name=u", {})):
         (part,) = [p for p in os.listdir(f"{out}/predictions/{folder}") if p.startswith("part-")]
@@ -48,3 +48,15 @@ def test_merge_files(spark, scratch):
     with pytest.raises(ValueError, match="2 name lines but 1 label lines"):
         sf.merge_files(spark, f"{folder}/names", f"{folder}/short", f"{folder}/none")
     assert not os.path.exists(f"{folder}/none")
+
+
+def test_merge_folders(spark, scratch):
+    # Made-up lists: odd spaces, blank and repeated names, CRLF, a comma in a name, unequal lengths.
+    names = {"01": " a\r\nb\n\na\n", "comma": "a,b\n", "long": "a\nb\n", "x=y": "\u2003é\n"}
+    labels = {"01": "1\n 02\t\n3\n4\n", "comma": "1\n", "long": "1\n", "x=y": "1\n", "alone": "1\n"}
+    folders = write(f"{scratch}/n", names), write(f"{scratch}/l", labels)
+    rejected = sf.merge_folders(spark, *folders, f"{scratch}/merged")
+    assert {tuple(r) for r in rejected.collect()} == {("long", 2, 1), ("alone", 0, 1)}
+    assert [r.value for r in spark.read.text(f"{scratch}/merged/list_name=01").collect()] == ["a, 1", "b, 02", ", 3", "a, 4"]
+    got = {tuple(r) for r in sf.read_label_folder(spark, f"{scratch}/merged").collect()}
+    assert got == {("01", "a", 4, "4"), ("01", "b", 2, "02"), ("01", "", 3, "3"), ("x=y", "é", 1, "1")}
