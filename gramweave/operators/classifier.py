@@ -467,8 +467,15 @@ def predict(
     with_score: bool = False,
 ) -> DataFrame:
     """Highest-scoring class per test document with at least n tokens: (keys..., id, prediction)."""
-    cands = model.candidates(prior)
     counts = test_term_counts(test_grams(model, test_docs, id_col, text_col), id_col)
+    return predict_counts(model, counts, id_col=id_col, prior=prior, with_score=with_score)
+
+
+def predict_counts(
+    model: NaiveBayesModel, counts: DataFrame, *, id_col: str = "doc_id", prior: str = "raw", with_score: bool = False
+) -> DataFrame:
+    """``predict`` for documents whose term counts (``test_term_counts``) are known already."""
+    cands = model.candidates(prior)
     docs = predictable_documents(counts, id_col)
     tkeys = _join_keys(model, docs)
     base = F.col("prior_value") + F.col("m") * F.col("unseen_loglik")
