@@ -27,6 +27,8 @@ BITMAP_WORDS = 16
 #: Most documents and n-grams of a tile, about.
 TILE_ROWS = 16_000
 TILE_GRAMS = 8_000_000
+#: Texts taken out of an Arrow batch at once, to bound a worker's memory.
+SLICE_ROWS = 256
 
 
 class _WordHashes(dict):
@@ -106,7 +108,7 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: int = 80) -> DataF
     """
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_slices(batches):
             sets = [ngram_set(t or "", n) for t in batch["text"].to_pylist()]
             bands = [_size_band(len(s), threshold) if len(s) else None for s in sets]
             keys = [
@@ -145,6 +147,12 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: int = 80) -> DataF
     )
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def _node(band: Column) -> Column:
     """A set in one of its bands."""
     return F.xxhash64("text_key", band.cast("int")).alias("node")
@@ -173,7 +181,7 @@ def _links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, n: int, thresh
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, keys, grams = None, [], []
-        for batch in batches:
+        for batch in _in_slices(batches):
             for own, key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if own != tile:
                     yield _compare_tile(keys, grams, threshold)

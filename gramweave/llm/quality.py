@@ -10,6 +10,7 @@ words, which then rates all documents.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -68,25 +69,24 @@ def votes(text: str, words: list[str], distinct: set[str]) -> list[bool]:
     ]
 
 
-class _Features(dict):
-    """Feature number of each word, remembered for words met before."""
+class WordNumbers(dict):
+    """Feature number of each word, remembered for words met before. Each task has its own, so that none outlives it."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word) % FEATURES
         return value
 
 
-_features = _Features()
-
-
-def describe(text: str) -> tuple[int, np.ndarray]:
-    """The votes on a text, as bits of a number, and the numbers of its distinct words."""
+def describe(text: str, numbers: WordNumbers | None = None) -> tuple[int, np.ndarray | None]:
+    """The votes on a text, as bits of a number, and the numbers of its distinct words, if these are asked for."""
     words = WORD.findall(text.lower())
     distinct = set(words)
     pattern = sum(vote << i for i, vote in enumerate(votes(text, words, distinct)))
-    return pattern, np.fromiter(map(_features.__getitem__, distinct), np.int32, len(distinct))
+    if numbers is None:
+        return pattern, None
+    return pattern, np.fromiter(map(numbers.__getitem__, distinct), np.int32, len(distinct))
 
 
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -157,8 +157,10 @@ def fit_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
         return pa.array([describe(t.as_py() or "")[0] for t in texts], pa.int32())
 
     @F.arrow_udf("array<int>")
-    def features(texts: pa.Array) -> pa.Array:
-        return pa.array([describe(t.as_py() or "")[1] for t in texts], pa.list_(pa.int32()))
+    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        numbers = WordNumbers()
+        for texts in batches:
+            yield pa.array([describe(t.as_py() or "", numbers)[1] for t in texts], pa.list_(pa.int32()))
 
     counted = docs.select(pattern("text").alias("pattern")).groupBy("pattern").count().collect()
     if not counted:
@@ -182,14 +184,16 @@ def quality_of(text: Column, weights: np.ndarray) -> Column:
     """``fine``, ``junk`` and ``toxic`` probabilities of a string column. Texts without a word are junk."""
 
     @F.arrow_udf("fine double, junk double, toxic double")
-    def rate(texts: pa.Array) -> pa.Array:
-        p = np.zeros((len(texts), CLASSES))
-        for at in range(0, len(texts), SLICE_ROWS):
-            own = [t.as_py() or "" for t in texts.slice(at, SLICE_ROWS)]
-            part = p[at : at + SLICE_ROWS]
-            part[:] = _Batch([describe(t) for t in own]).probabilities(weights)
-            part[[not WORD.search(t) for t in own]] = np.eye(CLASSES)[JUNK]
-        return pa.StructArray.from_arrays([pa.array(c) for c in p.T], names=["fine", "junk", "toxic"])
+    def rate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        numbers = WordNumbers()
+        for texts in batches:
+            p = np.zeros((len(texts), CLASSES))
+            for at in range(0, len(texts), SLICE_ROWS):
+                own = [t.as_py() or "" for t in texts.slice(at, SLICE_ROWS)]
+                part = p[at : at + SLICE_ROWS]
+                part[:] = _Batch([describe(t, numbers) for t in own]).probabilities(weights)
+                part[[not WORD.search(t) for t in own]] = np.eye(CLASSES)[JUNK]
+            yield pa.StructArray.from_arrays([pa.array(c) for c in p.T], names=["fine", "junk", "toxic"])
 
     return rate(text)
 
