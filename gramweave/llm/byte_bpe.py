@@ -251,6 +251,8 @@ class Tokenizer:
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 flat = np.concatenate([*ids, np.empty(0, np.int32)])
                 yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+            # The worker lives on, and later stages need the memory.
+            encoder.words = {}
 
         return encode(text)
 
