@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from gramweave.session import materialize
 
 LENGTH = 400
-GRAM = 16
+#: Anchors have 2 ** 6 bytes, or fewer where the strings looked for are short. Longer ones rarely recur by chance.
+GRAM_BITS = 6
 #: Bytes of a shard; positions and ranks of a shard take 21 bits each.
 SHARD_BYTES = 1 << 21
 INDEX_BITS = np.uint64(21)
@@ -35,14 +36,15 @@ def anchors(data: bytes, length: int) -> list[tuple[int, int, int, int]]:
     """(hash of the anchor, its place in the context, first and last start) for all windows in order."""
     if len(data) < length:
         return []
+    doublings = min(GRAM_BITS, max(1, 3 * length // 4).bit_length() - 1)
     h = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
-    for step in (1, 2, 4, 8):
+    for step in (1 << i for i in range(doublings)):
         h = h[:-step] * np.uint64(0x9E3779B97F4A7C15) + h[step:]
         h ^= h >> np.uint64(29)
     h *= np.uint64(0xBF58476D1CE4E5B9)
     # The smallest value of (hash, position) in a window is its leftmost smallest hash.
     least = (h & ~np.uint64(0xFFFFFFFF)) | np.arange(len(h), dtype=np.uint64)
-    width, grams = 1, length - GRAM + 1
+    width, grams = 1, length - (1 << doublings) + 1
     while 2 * width <= grams:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
