@@ -1,16 +1,20 @@
 """Rates documents with a model learned from weak labels.
 
-Heuristic labellers each look for one fault and vote for it or stay silent.
+Heuristic labellers each look for one fault and vote for it or stay silent. Two of
+them count word stems that are telling in documents rated toxic before, in any language.
 Expectation-maximisation over the counts of vote patterns estimates how often each
-labeller is right, without any true label, and gives every pattern its posterior. On
+labeller is right, without any rating, and gives every pattern its posterior. On
 a bounded sample of the documents these posteriors train a linear scorer over hashed
 words, which then rates all documents.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gramweave.session import materialize
+
 FINE, JUNK, TOXIC = 0, 1, 2
 CLASSES = 3
 #: Frequent short words of English, German, French and Spanish prose.
@@ -44,9 +50,20 @@ LABELLERS = {
     "shouting": JUNK,
     "no_prose": JUNK,
     "repetition": JUNK,
+    "stutter": JUNK,
     "odd_word_length": JUNK,
     "insults": TOXIC,
+    "stems_of_4_letters": TOXIC,
+    "stems_of_5_letters": TOXIC,
 }
+STEM_LETTERS = (4, 5)
+#: Rated documents that the telling stems are taken from, about.
+RATED_ROWS = 20_000
+#: A telling stem is in so many toxic documents, and so many times as frequent there as elsewhere.
+STEM_DOCUMENTS = 5
+STEM_RATIO = 6
+#: Log-likelihood ratio from which the number of telling stems in a text speaks for toxic.
+STEM_EVIDENCE = 3
 FEATURES = 1 << 16
 WEIGHTS = FEATURES + 1 + len(LABELLERS)
 SAMPLE_ROWS = 5_000
@@ -56,7 +73,78 @@ EM_ROUNDS = 50
 TRAINING_ROUNDS = 120
 
 
-def votes(text: str, words: list[str], distinct: set[str]) -> list[bool]:
+@dataclass(frozen=True)
+class TellingStems:
+    """Beginnings of words that toxic documents use often, with their share of all words in toxic and in other documents."""
+
+    letters: int
+    stems: frozenset[str] = frozenset()
+    toxic_rate: float = 1e-3
+    other_rate: float = 1e-3
+
+    def found(self, words: list[str], distinct: set[str]) -> bool:
+        """Whether words with such a stem are as frequent as in toxic documents, for a text of this length."""
+        telling = {w for w in distinct if w[: self.letters] in self.stems}
+        if not telling:
+            return False
+        hits = sum(map(telling.__contains__, words))
+        gain = math.log(self.toxic_rate / self.other_rate)
+        return hits * gain - len(words) * (self.toxic_rate - self.other_rate) > STEM_EVIDENCE
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """The scorer's weights and the telling stems of each length."""
+
+    weights: np.ndarray
+    stems: tuple[TellingStems, ...]
+
+
+def learn_stems(docs: DataFrame, ratings: DataFrame, rated_rows: int = RATED_ROWS) -> tuple[TellingStems, ...]:
+    """Telling stems of each length, from about ``rated_rows`` rated documents.
+
+    ``ratings`` has ``doc_id`` and ``toxic`` (1 or 0; null says nothing). Copies of a text
+    count once, and a text counts for no stem more often than once in 50 words, so that
+    neither a much copied nor a monotonous document makes its own words telling.
+    """
+    ratings = ratings.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
+    share = rated_rows / max(1, ratings.count())
+    if share < 1:
+        ratings = ratings.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
+    rated = docs.where("text is not null").select("doc_id", "text").join(ratings, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    # The stem of no letters, which all words share, counts the words of each text.
+    counts = materialize(
+        rated.select(F.xxhash64("text").alias("text_no"), "toxic", F.explode(words).alias("word"))
+        .select("text_no", "toxic", "word", F.explode(F.array(*map(F.lit, (0, *STEM_LETTERS)))).alias("letters"))
+        .where(F.length("word") >= F.col("letters"))
+        .groupBy("text_no", "toxic", "letters", F.substring("word", F.lit(1), F.col("letters")).alias("stem"))
+        .agg(F.count("*").alias("found"))
+    )
+    sizes = counts.where("letters = 0").select("text_no", F.col("found").alias("n"), "toxic")
+    n_words = {r.toxic: r.n for r in sizes.groupBy("toxic").agg(F.sum("n").alias("n")).collect()}
+    if len(n_words) < 2:
+        return tuple(map(TellingStems, STEM_LETTERS))
+    found = F.least("found", 1 + F.floor(F.col("n") / 50))
+    in_toxic, in_others = (F.sum(F.when(F.col("toxic") == which, found).otherwise(0)) for which in (True, False))
+    telling = (
+        counts.where("letters > 0")
+        .join(sizes.drop("toxic"), "text_no")
+        .groupBy("letters", "stem")
+        .agg(F.count_if("toxic").alias("documents"), in_toxic.alias("in_toxic"), in_others.alias("in_others"))
+        .where(F.col("documents") >= STEM_DOCUMENTS)
+        .where((F.col("in_toxic") + 0.5) / n_words[True] > STEM_RATIO * (F.col("in_others") + 0.5) / n_words[False])
+        .collect()
+    )
+    out = []
+    for letters in STEM_LETTERS:
+        own = [r for r in telling if r.letters == letters]
+        rates = sum(r.in_toxic for r in own) / n_words[True], (sum(r.in_others for r in own) + 0.5) / n_words[False]
+        out.append(TellingStems(letters, frozenset(r.stem for r in own), *rates))
+    return tuple(out)
+
+
+def votes(text: str, words: list[str], distinct: set[str], stems: tuple[TellingStems, ...]) -> list[bool]:
     """Whether each labeller finds its fault in a text, in the order of LABELLERS."""
     data, n = text.encode("utf-8", "replace"), max(1, len(words))
     return [
@@ -64,8 +152,10 @@ def votes(text: str, words: list[str], distinct: set[str]) -> list[bool]:
         len(data) - len(data.translate(None, CAPITALS)) > 0.3 * len(data),
         n > 20 and sum(map(COMMON_WORDS.__contains__, words)) < 0.01 * n,
         n > 20 and len(distinct) < 0.1 * n,
+        n > 5 and sum(map(eq, words, words[1:])) > 0.2 * n,
         not 2 <= len(text) / n <= 20,
         not INSULTS.isdisjoint(distinct),
+        *(s.found(words, distinct) for s in stems),
     ]
 
 
@@ -79,11 +169,11 @@ class WordNumbers(dict):
         return value
 
 
-def describe(text: str, numbers: WordNumbers | None = None) -> tuple[int, np.ndarray | None]:
+def describe(text: str, stems: tuple[TellingStems, ...], numbers: WordNumbers | None = None) -> tuple[int, np.ndarray | None]:
     """The votes on a text, as bits of a number, and the numbers of its distinct words, if these are asked for."""
     words = WORD.findall(text.lower())
     distinct = set(words)
-    pattern = sum(vote << i for i, vote in enumerate(votes(text, words, distinct)))
+    pattern = sum(vote << i for i, vote in enumerate(votes(text, words, distinct, stems)))
     if numbers is None:
         return pattern, None
     return pattern, np.fromiter(map(numbers.__getitem__, distinct), np.int32, len(distinct))
@@ -144,7 +234,13 @@ def train_scorer(described: list[tuple[int, np.ndarray]], targets: np.ndarray) -
     return weights
 
 
-def fit_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
+def fit_quality(docs: DataFrame, ratings: DataFrame | None = None, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
+    """Learns telling stems from ``ratings``, if there are any, and then all the rest from ``docs``."""
+    stems = tuple(map(TellingStems, STEM_LETTERS)) if ratings is None else learn_stems(docs, ratings)
+    return QualityModel(_fit_scorer(docs, stems, sample_rows), stems)
+
+
+def _fit_scorer(docs: DataFrame, stems: tuple[TellingStems, ...], sample_rows: int) -> np.ndarray:
     """Estimates the labellers' accuracies over all ``docs`` and trains the scorer's weights.
 
     The scorer learns from about ``sample_rows`` documents, picked by a hash of id and
@@ -154,13 +250,13 @@ def fit_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
 
     @F.arrow_udf("int")
     def pattern(texts: pa.Array) -> pa.Array:
-        return pa.array([describe(t.as_py() or "")[0] for t in texts], pa.int32())
+        return pa.array([describe(t.as_py() or "", stems)[0] for t in texts], pa.int32())
 
     @F.arrow_udf("array<int>")
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         numbers = WordNumbers()
         for texts in batches:
-            yield pa.array([describe(t.as_py() or "", numbers)[1] for t in texts], pa.list_(pa.int32()))
+            yield pa.array([describe(t.as_py() or "", stems, numbers)[1] for t in texts], pa.list_(pa.int32()))
 
     counted = docs.select(pattern("text").alias("pattern")).groupBy("pattern").count().collect()
     if not counted:
@@ -173,14 +269,14 @@ def fit_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
     picked = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) <= int(share * (1 << 40)))
     sample = picked.select(pattern("text").alias("pattern"), features("text").alias("features")).toArrow()
     if not len(sample):
-        return fit_quality(docs, 2 * sample_rows)
+        return _fit_scorer(docs, stems, 2 * sample_rows)
     of = dict(zip(numbers.tolist(), posterior, strict=True))
     patterns = sample["pattern"].to_pylist()
     described = [(p, f.values.to_numpy()) for p, f in zip(patterns, sample["features"], strict=True)]
     return train_scorer(described, np.stack([of[p] for p in patterns]))
 
 
-def quality_of(text: Column, weights: np.ndarray) -> Column:
+def quality_of(text: Column, model: QualityModel) -> Column:
     """``fine``, ``junk`` and ``toxic`` probabilities of a string column. Texts without a word are junk."""
 
     @F.arrow_udf("fine double, junk double, toxic double")
@@ -191,20 +287,20 @@ def quality_of(text: Column, weights: np.ndarray) -> Column:
             for at in range(0, len(texts), SLICE_ROWS):
                 own = [t.as_py() or "" for t in texts.slice(at, SLICE_ROWS)]
                 part = p[at : at + SLICE_ROWS]
-                part[:] = _Batch([describe(t, numbers) for t in own]).probabilities(weights)
+                part[:] = _Batch([describe(t, model.stems, numbers) for t in own]).probabilities(model.weights)
                 part[[not WORD.search(t) for t in own]] = np.eye(CLASSES)[JUNK]
             yield pa.StructArray.from_arrays([pa.array(c) for c in p.T], names=["fine", "junk", "toxic"])
 
     return rate(text)
 
 
-def rate_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+def rate_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """All rows of ``docs`` with ``p_fine``, ``p_junk``, ``p_toxic`` and ``keep``.
 
     A document is kept where "fine" is at least as likely as the other two together.
     Null texts, and texts without a word, are junk. Columns with these names are replaced.
     """
-    rated = docs.withColumn("_quality", quality_of(F.col("text"), weights))
+    rated = docs.withColumn("_quality", quality_of(F.col("text"), model))
     for name in ("fine", "junk", "toxic"):
         rated = rated.withColumn(f"p_{name}", F.col("_quality")[name])
     return rated.withColumn("keep", F.col("p_fine") >= 0.5).drop("_quality")

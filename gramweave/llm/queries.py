@@ -68,7 +68,7 @@ def group_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Class probabilities of every document and whether it is kept for training."""
     docs = read_table(spark, sf_dir, "documents")
-    return rate_quality(docs.select("doc_id", "text"), fit_quality(docs)).drop("text")
+    return rate_quality(docs.select("doc_id", "text"), fit_quality(docs, read_table(spark, sf_dir, "labels"))).drop("text")
 
 
 def dedup_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
