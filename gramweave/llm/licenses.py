@@ -7,6 +7,8 @@ from importlib.resources import files as resources
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gramweave.session import materialize
+
 #: Short notices by which the licences are usually named in headers and licence files.
 TEMPLATES = [
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
@@ -26,12 +28,17 @@ TEMPLATES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 NOTICE = r"(?i)licen[cs]e|copyright|spdx|public domain|redistribution|permission is hereby|creative commons"
+#: A short notice has to grant something; to name a holder of rights is not enough.
+GRANT = r"(?i)licen[cs]e|spdx|public domain|permission is hereby|creative commons"
+DENIAL = r"(?i)\b(not|never|no longer|nor)\s+(\w+\s+)?(licen[cs]ed|released|available|covered|distributed)\b"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)(\.\w+)?$"
 MIN_COSINE = 0.5
 #: From this cosine on, a passage counts as a copy of a licence text or of its standard header.
 MIN_TEXT_COSINE = 0.9
 #: The shortest standard header has some 35 words.
 MIN_TEXT_TERMS = 25
+#: Weight of a term that no template has. Terms of a single template weigh about 3.
+UNKNOWN_WEIGHT = 1.0
 BREAK = "\0"
 
 
@@ -39,6 +46,11 @@ def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?=\s|$)"), lambda w: w != "")
 
 
+def notices() -> list[tuple[str, str]]:
+    """(licence, notice) of the short notices, and of the identifier line of each licence."""
+    return TEMPLATES + [(name, f"SPDX-License-Identifier: {name}") for name in sorted({n for n, _ in TEMPLATES})]
+
+
 def license_texts() -> list[tuple[str, str]]:
     """(licence, text) of whole licences and their standard headers, from files named after the licence."""
     folder = resources("gramweave.llm") / "license_texts"
@@ -62,15 +74,15 @@ def _vectors(spark, templates: list[tuple[str, str]]) -> tuple[DataFrame, DataFr
 def _compare(passages: DataFrame, templates: list[tuple[str, str]], min_cosine: float) -> DataFrame:
     """``path``, ``license`` and ``cosine`` of all templates that the ``passage`` of a row is like.
 
-    Terms that no template has count neither for nor against.
+    Terms that no template has count against all of them.
     """
     vectors, idf = _vectors(passages.sparkSession, templates)
     terms = (
         passages.select("path", "passage_no", F.explode(_terms(F.col("passage"))).alias("term"))
         .groupBy("path", "passage_no", "term")
         .count()
-        .join(F.broadcast(idf), "term")
-        .withColumn("tfidf", F.col("count") * F.col("idf"))
+        .join(F.broadcast(idf), "term", "left")
+        .withColumn("tfidf", F.col("count") * F.coalesce("idf", F.lit(UNKNOWN_WEIGHT)))
     )
     # The templates are a fixed, small table.
     matches = terms.join(F.broadcast(vectors), "term").groupBy("path", "passage_no", "license", "template").agg(
@@ -92,10 +104,11 @@ def header_licenses(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
 
     Licence files as a whole, and header blocks of other files, are compared with whole
     licence texts and standard headers. Where none is a copy of one, every line that
-    speaks of rights is compared with short notices, alone and with the line after it.
+    grants rights is compared with short notices, alone and with the line after it.
     Ties go to the first licence by name.
     """
-    noted = files.where(F.col("path").isNotNull() & F.col("text").rlike(NOTICE))
+    # Written once, because the comparisons below read these texts several times.
+    noted = materialize(files.select("path", "text").where(F.col("path").isNotNull() & F.col("text").rlike(NOTICE)))
     is_license_file = F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE)
     blocks = noted.select(
         "path", F.posexplode(F.when(is_license_file, F.array("text")).otherwise(_blocks(F.col("text")))).alias("passage_no", "passage")
@@ -103,12 +116,12 @@ def header_licenses(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
     lines = F.split("text", "\n")
     wrapped = F.transform(lines, lambda line, i: F.concat_ws(" ", line, F.get(lines, i + 1)))
     noted_lines = noted.select("path", F.posexplode(F.concat(lines, wrapped)).alias("passage_no", "passage")).where(
-        F.col("passage").rlike(NOTICE)
+        F.col("passage").rlike(GRANT) & ~F.col("passage").rlike(DENIAL)
     )
     copies = _compare(blocks, license_texts(), MIN_TEXT_COSINE).withColumn("rank", F.lit(0))
-    notices = _compare(noted_lines, TEMPLATES, min_cosine).withColumn("rank", F.lit(1))
+    named = _compare(noted_lines, notices(), min_cosine).withColumn("rank", F.lit(1))
     return (
-        copies.unionByName(notices)
+        copies.unionByName(named)
         .groupBy("path")
         .agg(F.min(F.struct("rank", (-F.round("cosine", 9)).alias("order"), "license")).alias("best"))
         .select("path", "best.license", (-F.col("best.order")).alias("cosine"))
@@ -130,7 +143,7 @@ def scan_licenses(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame
     Columns with these names are replaced.
     """
     files = files.drop("license", "license_from", "license_cosine")
-    own = header_licenses(files, min_cosine)
+    own = materialize(header_licenses(files, min_cosine))
     folders = (
         own.where(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE))
         .groupBy(_folder(F.col("path")).alias("above"))
