@@ -29,11 +29,19 @@ GRAM_BITS = 6
 #: Bytes of a shard; positions and ranks of a shard take 21 bits each.
 SHARD_BYTES = 1 << 21
 INDEX_BITS = np.uint64(21)
+#: Windows of one context at most; only monotonous text has longer stretches with one anchor.
+CONTEXT_WINDOWS = 1 << 15
+#: Windows that leave a task as one batch.
+BATCH_WINDOWS = 1 << 15
 SPANS = "array<struct<start: int, end: int>>"
 
 
 def anchors(data: bytes, length: int) -> list[tuple[int, int, int, int]]:
-    """(hash of the anchor, its place in the context, first and last start) for all windows in order."""
+    """(hash of the anchor, number of its places, first and last start) for all windows in order.
+
+    Where a gram repeats, as in a run of one character, the windows around all its
+    places are one stretch.
+    """
     if len(data) < length:
         return []
     doublings = min(GRAM_BITS, max(1, 3 * length // 4).bit_length() - 1)
@@ -51,9 +59,16 @@ def anchors(data: bytes, length: int) -> list[tuple[int, int, int, int]]:
     if grams > width:
         least = np.minimum(least[: width - grams], least[grams - width :])
     at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+    anchor = h[at]
+    first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
     last = np.append(first[1:], len(at)) - 1
-    return list(zip(h[at[first]].view(np.int64).tolist(), (at[first] - first).tolist(), first.tolist(), last.tolist(), strict=True))
+    moves = np.cumsum(np.concatenate([[False], at[1:] != at[:-1]]))
+    places = (moves[last] - moves[first] + 1).tolist()
+    return [
+        (value, n, start, min(start + CONTEXT_WINDOWS - 1, end))
+        for value, n, begin, end in zip(anchor[first].view(np.int64).tolist(), places, first.tolist(), last.tolist(), strict=True)
+        for start in range(begin, end + 1, CONTEXT_WINDOWS)
+    ]
 
 
 def window_classes(data: np.ndarray, length: int) -> np.ndarray:
@@ -129,15 +144,15 @@ def count_windows(pieces: DataFrame, length: int) -> DataFrame:
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in range(0, len(batch), 256):
-                rows = zip(*(c.to_pylist() for c in batch.slice(part, 256).columns), strict=True)
-                out = [
-                    (anchor, context, copies, start, xxhash.xxh3_64_intdigest(data[start : start + length]) - (1 << 63))
-                    for anchor, context, copies, data in rows
-                    for start in range(len(data) - length + 1)
-                ]
-                yield _batch(out, ["anchor", "context", "copies", "start", "window"])
+        names = ["anchor", "context", "copies", "start", "window"]
+        out: list[tuple] = []
+        for row in (tuple(c[i].as_py() for c in b.columns) for b in batches for i in range(len(b))):
+            *own, data = row
+            out += [(*own, i, xxhash.xxh3_128_digest(data[i : i + length])) for i in range(len(data) - length + 1)]
+            if len(out) >= BATCH_WINDOWS:
+                yield _batch(out, names)
+                out = []
+        yield _batch(out, names)
 
     def join_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,7 +160,7 @@ def count_windows(pieces: DataFrame, length: int) -> DataFrame:
             yield _batch([(a, c, _runs(np.sort(own), length)) for a, c, own in rows], ["anchor", "context", "spans"])
 
     windows = pieces.select("anchor", "context", "copies", "data").mapInArrow(
-        split, "anchor long, context long, copies long, start long, window long"
+        split, "anchor long, context long, copies long, start long, window binary"
     )
     # Written, so that the join can divide the rows of a very frequent window among tasks.
     repeated = materialize(windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window"))
@@ -181,22 +196,22 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             out: list[tuple] = []
             for key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 data = text.encode()
-                for anchor, place, first, last in anchors(data, length):
-                    context = xxhash.xxh3_64_intdigest(data[first : last + length], seed=place) >> 1
-                    out.append((key, anchor, context, first, last + length))
-            yield _batch(out, ["doc_key", "anchor", "context", "start", "end"])
+                for anchor, places, first, last in anchors(data, length):
+                    context = xxhash.xxh3_64_intdigest(data[first : last + length]) >> 1
+                    out.append((key, anchor, context, places, first, last + length))
+            yield _batch(out, ["doc_key", "anchor", "context", "places", "start", "end"])
 
     found = docs.select("doc_key", "text").mapInArrow(
-        find_anchors, "doc_key long, anchor long, context long, start long, end long"
+        find_anchors, "doc_key long, anchor long, context long, places long, start long, end long"
     )
     found = materialize(found)
     contexts = found.groupBy("anchor", "context").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_key", "start", "end")).alias("at")
+        F.count("*").alias("copies"), F.max("places").alias("places"), F.min(F.struct("doc_key", "start", "end")).alias("at")
     )
     contexts = materialize(contexts)
     repeated = materialize(
         contexts.groupBy("anchor")
-        .agg(F.sum("copies").alias("n"), F.sum(F.col("at.end") - F.col("at.start")).alias("size"))
+        .agg(F.sum(F.col("copies") * F.col("places")).alias("n"), F.sum(F.col("at.end") - F.col("at.start")).alias("size"))
         .where("n > 1")
         .select("anchor", (F.col("size") >= SHARD_BYTES).alias("large"))
     )
@@ -275,6 +290,6 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    kinds = {"data": pa.binary(), "spans": _SPANS, "large": pa.bool_()}
+    kinds = {"data": pa.binary(), "window": pa.binary(), "spans": _SPANS, "large": pa.bool_()}
     columns = zip(*rows, strict=True) if rows else [()] * len(names)
     return pa.RecordBatch.from_arrays([pa.array(c, kinds.get(n, pa.int64())) for n, c in zip(names, columns, strict=True)], names=names)
