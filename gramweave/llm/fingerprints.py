@@ -1,39 +1,75 @@
 """Document fingerprints: a Merkle tree over sections, paragraphs and blocks of text.
 
-A paragraph is a line, cut into blocks of 32 characters. A section ends with a
-paragraph whose own hash says so, hence an inserted paragraph changes one section
-and leaves the borders of the others. A node's hash covers its children's hashes,
+A paragraph is a line, cut into blocks of about 40 characters where the characters
+before the cut say so. A section ends with a paragraph whose own hash says so. Hence
+an insertion changes one block or section and leaves the borders of the others. A node's hash covers its children's hashes,
 so equal roots mean equal texts, and a comparison only goes down where hashes
 differ. The fingerprint is a string that holds the whole tree:
 ``root;section;section...``, a section being ``hash=paragraph+paragraph...`` and a
-paragraph ``length.hashes of its blocks``.
+paragraph ``length.blocks``, each block two digits of length and six of hash.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLOCK_CHARS = 32
-BLOCK_DIGITS = 6
+#: A cut depends on so many characters before it, a power of two; blocks are no shorter, but for the last of a line.
+CUT_CHARS = 8
+#: One place in so many is fit for a cut.
+CUT_EVERY = 32
+MAX_BLOCK_CHARS = 128
+BLOCK_DIGITS = 8
+#: Characters searched for cuts at once, to bound memory.
+CHUNK_CHARS = 1 << 16
 #: One paragraph in so many ends a section.
 SECTION_PARAGRAPHS = 4
 
 
+def _cuts(text: str) -> list[int]:
+    """Ascending places of a text where the characters just before are fit for a cut."""
+    out: list[int] = []
+    for at in range(0, len(text), CHUNK_CHARS):
+        start = max(0, at - CUT_CHARS + 1)
+        h = np.frombuffer(text[start : at + CHUNK_CHARS].encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+        if len(h) < CUT_CHARS:
+            continue
+        step = 1
+        while step < CUT_CHARS:
+            h = h[:-step] * np.uint64(0x9E3779B97F4A7C15) + h[step:]
+            h ^= h >> np.uint64(29)
+            step *= 2
+        out += (np.flatnonzero(h % np.uint64(CUT_EVERY) == 0) + start + CUT_CHARS).tolist()
+    return out
+
+
+def _line_blocks(text: str, start: int, end: int, cuts: list[int]) -> Iterator[str]:
+    """Length and hash of each block of the line from ``start`` to ``end``."""
+    for cut in [*cuts[bisect_left(cuts, start + CUT_CHARS) : bisect_left(cuts, end)], end]:
+        if cut - start < CUT_CHARS and cut < end:
+            continue
+        while start < cut:
+            stop = min(cut, start + MAX_BLOCK_CHARS)
+            yield f"{stop - start:02x}{xxhash.xxh3_64_hexdigest(text[start:stop].encode('utf-8', 'replace'))[: BLOCK_DIGITS - 2]}"
+            start = stop
+
+
 def fingerprint(text: str) -> str:
     """The fingerprint of a text. An empty text has a tree of one empty paragraph."""
     sections: list[str] = []
     own: list[str] = []
+    cuts, start = _cuts(text), 0
     for line in text.split("\n"):
-        blocks = [
-            xxhash.xxh3_64_hexdigest(line[i : i + BLOCK_CHARS].encode("utf-8", "replace"))[:BLOCK_DIGITS]
-            for i in range(0, len(line), BLOCK_CHARS)
-        ]
-        own.append(paragraph := f"{len(line)}.{''.join(blocks)}")
+        end = start + len(line)
+        own.append(paragraph := f"{len(line)}.{''.join(_line_blocks(text, start, end, cuts))}")
+        start = end + 1
         if xxhash.xxh3_64_intdigest(paragraph) % SECTION_PARAGRAPHS == 0:
             sections.append(_section(own))
             own = []
@@ -90,11 +126,9 @@ def _blocks(paragraphs: list[str]) -> list[tuple[str, int]]:
     """Hash and length of every block."""
     out = []
     for paragraph in paragraphs:
-        length, _, hashes = paragraph.partition(".")
-        left = int(length)
-        for i in range(0, len(hashes), BLOCK_DIGITS):
-            out.append((hashes[i : i + BLOCK_DIGITS], min(left, BLOCK_CHARS)))
-            left -= BLOCK_CHARS
+        blocks = paragraph.partition(".")[2]
+        for i in range(0, len(blocks), BLOCK_DIGITS):
+            out.append((blocks[i : i + BLOCK_DIGITS], int(blocks[i : i + 2], 16)))
     return out
 
 
