@@ -12,12 +12,16 @@ CONTAINMENT = 0.8
 
 
 def word_shingles(text: Column, n: int = SHINGLE_WORDS) -> Column:
-    """Distinct 64-bit hashes of ``n`` consecutive words; words are letters and digits in lower case."""
+    """Distinct 64-bit hashes of ``n`` consecutive words; words are letters and digits in lower case.
+
+    Fewer words, if any, are one shingle as a whole.
+    """
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
     def hashes(own: Column) -> Column:
         ends = F.when(F.size(own) >= n, F.sequence(F.lit(n - 1), F.size(own) - 1)).otherwise(F.array().cast("array<int>"))
-        return F.transform(ends, lambda i: F.xxhash64(*(own[i - k] for k in range(n))))
+        whole = F.when((F.size(own) > 0) & (F.size(own) < n), F.array(F.xxhash64(F.array_join(own, " "))))
+        return F.coalesce(whole, F.transform(ends, lambda i: F.xxhash64(*(own[i - k] for k in range(n)))))
 
     # A one-element transform names the words, so that they are made once for each text.
     return F.array_distinct(F.flatten(F.transform(F.array(words), hashes)))
@@ -30,8 +34,9 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, containment: float =
     five-word shingles. Items are looked up by a MinHash sketch: the smallest hashes
     of an item, one more than may be missing, so the sketch is longer for larger
     items and a document that contains the item has one of them at least. Candidates
-    are then verified with all shingles. Texts that are null or under five words
-    match nothing; rows with an equal id count as one document or item.
+    are then verified with all shingles. An item under five words, which
+    may turn up anywhere by chance, is found only where it is the whole document. Texts
+    that are null or without a word match nothing; rows with an equal id count as one document or item.
     """
     items = items.select("item_id", F.sort_array(word_shingles(F.col("text"))).alias("grams"))
     items = materialize(items.where(F.size("grams") > 0).groupBy("item_id").agg(F.max("grams").alias("grams")))

@@ -1,5 +1,6 @@
 """Each operator against a brute-force version or a round trip, on small invented texts with odd rows."""
 
+import math
 import os
 import random
 import re
@@ -12,7 +13,7 @@ from gramweave.llm import byte_bpe, chat, fingerprints, quality, substrings
 from gramweave.llm.benchmarks import find_benchmark_items
 from gramweave.llm.components import connected_components
 from gramweave.llm.jaccard import similar_documents
-from gramweave.llm.licenses import license_texts, scan_licenses
+from gramweave.llm.licenses import UNKNOWN_WEIGHT, header_licenses, license_texts, notices, scan_licenses
 from gramweave.llm.lines import drop_shared_lines
 from gramweave.llm.sharding import balanced_shards
 from gramweave.llm.substrings import remove_repeated_strings
@@ -153,11 +154,33 @@ def test_large_groups_are_only_cut_where_no_shard_has_room(spark):
 
 def test_benchmark_items(spark):
     item = "what is the tallest mountain that climbers reached before nineteen sixty"
-    items = spark.createDataFrame([(1, item), (2, "too short"), (3, None)], "item_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (4, item), (4, "")], "item_id long, text string")
     padding = "some other words come before and after this " * 50
-    texts = [padding + item.upper() + "! " + padding, item.replace("nineteen", "19"), padding, None, "", item[:30]]
+    texts = [padding + item.upper() + "! " + padding, item.replace("nineteen", "19"), padding, None, "", item[:30], "Too short!", "this is too short"]
     got = find_benchmark_items(rows(spark, texts), items).collect()
-    assert [(r.doc_id, r.item_id, r.containment) for r in got] == [(0, 1, 1.0)]
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in got) == [(0, 1, 1.0), (0, 4, 1.0), (6, 2, 1.0)]
+
+
+def test_benchmark_items_by_brute_force(spark):
+    rng = random.Random(3)
+    made = [[f"w{rng.randrange(10**6)}" for _ in range(n)] for n in (5, 9, 14, 24, 54, 54)]
+    docs = []
+    for item in made:
+        for gone in range(0, len(item), 3):
+            # Cutting words off the end takes containment across the border of 0.8.
+            docs.append(" ".join([*rng.choice(made)[:3], "and", *item[: len(item) - gone], "then", *rng.choice(made)[-6:]]))
+
+    def shingles(text):
+        own = text.split()
+        return {tuple(own[i : i + 5]) for i in range(len(own) - 4)}
+
+    expected = {
+        (d, i) for d, text in enumerate(docs) for i, item in enumerate(made)
+        if len(shingles(" ".join(item)) & shingles(text)) >= 0.8 * len(shingles(" ".join(item))) - 1e-9
+    }
+    items = spark.createDataFrame([(i, " ".join(t), 1) for i, t in enumerate(made)], "item_id long, text string, doc_id int")
+    got = find_benchmark_items(rows(spark, docs), items).collect()
+    assert len(got) == len(expected) > 10 and {(r.doc_id, r.item_id) for r in got} == expected
 
 
 def test_licenses_are_inherited_from_the_nearest_folder(spark):
@@ -174,6 +197,42 @@ def test_licenses_are_inherited_from_the_nearest_folder(spark):
     }
 
 
+def test_short_notices_by_plain_cosine(spark):
+    def terms(text):
+        return Counter(w for w in re.split(r"[^\w.]+|\.(?=\s|$)", text.lower()) if w)
+
+    templates = [(name, terms(text)) for name, text in notices()]
+    df = Counter(w for _, t in templates for w in t)
+
+    def weigh(counts):
+        v = {w: n * (math.log((1 + len(templates)) / df[w]) if w in df else UNKNOWN_WEIGHT) for w, n in counts.items()}
+        norm = math.sqrt(sum(x * x for x in v.values()))
+        return {w: x / norm for w, x in v.items()}
+
+    lines = [
+        "Released under the MIT License.", "MIT License", "// SPDX-License-Identifier: Apache-2.0", "Licensed under CC BY-NC 4.0.",
+        "Copyright (c) 2020 Jo Doe, released under the MIT license", "A license for the apache helicopter", "She studied at MIT and holds a licence",
+    ]
+    # These grant nothing, however much they sound like a notice.
+    silent = ["Copyright 2001 MIT Press. All rights reserved.", "The Apache tribe holds the copyright.", "This file is not licensed under the MIT License."]
+    expected = {}
+    for line in lines:
+        own = weigh(terms(line))
+        cosine, name = max((sum(x * weigh(t).get(w, 0) for w, x in own.items()), name) for name, t in templates)
+        if cosine >= 0.5:
+            expected[line] = (name, pytest.approx(cosine))
+    assert len(expected) == 5
+    got = header_licenses(spark.createDataFrame([(t, t) for t in lines + silent], "path string, text string")).collect()
+    assert {r.path: (r.license, r.cosine) for r in got} == expected
+
+
+def test_repeated_paths_and_equal_cosines(spark):
+    both = "Released under the ISC License\nReleased under the MIT License"
+    files = [("a/LICENSE", both), ("a/x.py", "x"), ("a/x.py", "x"), ("b/LICENSE", "Released under the MIT License"), ("b/LICENSE", "")]
+    got = scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    assert Counter((r.path, r.license) for r in got) == {("a/LICENSE", "ISC"): 1, ("a/x.py", "ISC"): 2, ("b/LICENSE", "MIT"): 2}
+
+
 def test_whole_license_texts_and_headers(spark):
     texts = {}
     for name, text in license_texts():
@@ -216,12 +275,59 @@ def test_fingerprints():
     assert fingerprints.likeness(own, fingerprints.fingerprint("")) == 0
 
 
+def test_fingerprints_survive_insertions():
+    rng = random.Random(2)
+    line = " ".join("".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(400))
+    own = fingerprints.fingerprint(line)
+    for at in (0, 700, len(line)):
+        assert 0.85 < fingerprints.likeness(own, fingerprints.fingerprint(f"{line[:at]}!{line[at:]}")) < 1
+    # Chunks searched for cuts do not show in the blocks.
+    long = f"{line}\n" * 60
+    expected = fingerprints.fingerprint(long)
+    for chunk in (100, 5000):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(fingerprints, "CHUNK_CHARS", chunk)
+            assert fingerprints.fingerprint(long) == expected
+
+
+def test_fingerprint_columns(spark, texts):
+    df = rows(spark, texts).withColumn("f", fingerprints.fingerprint_of(F.col("text")))
+    got = df.withColumn("same", fingerprints.likeness_of("f", "f")).withColumn("none", fingerprints.likeness_of("f", F.lit(None).cast("string"))).collect()
+    # As many fingerprints as texts, null and empty being one.
+    assert len({r.f for r in got}) == len({r.text or "" for r in got})
+    assert all(r.f == fingerprints.fingerprint(r.text or "") and r.same == 1 and r.none is None for r in got)
+    assert df.limit(0).count() == 0
+
+
+def test_long_monotonous_text_has_few_contexts(spark):
+    assert len(substrings.anchors(b"x" * 1_000_000, 400)) < 100
+    got = remove_repeated_strings(rows(spark, ["x" * 2_500_000, "y" * 399, "xy" * 300])).collect()
+    assert [r.kept for r in sorted(got, key=lambda r: r.doc_id)] == [b"", b"y" * 399, b""]
+
+
+def test_planted_passages_go(spark):
+    rng = random.Random(4)
+
+    def prose(n):
+        return "".join(rng.choices("abcdefgh ", k=n))
+
+    planted = [prose(n) for n in (400, 401, 650, 3000)]
+    docs = [prose(500) + planted[i % 4] + prose(500) for i in range(12)] + [prose(900) for _ in range(5)]
+    for r in remove_repeated_strings(rows(spark, docs)).collect():
+        removed = sum(s.end - s.start for s in r.removed)
+        size = len(planted[r.doc_id % 4]) if r.doc_id < 12 else 0
+        # Neighbouring characters may agree by chance.
+        assert size <= removed <= size + 10
+
+
 def test_quality_model_separates_labelled_documents(spark, sf001):
-    """Accuracy against labels that the model never sees."""
-    docs = spark.read.parquet(f"{sf001}/documents.parquet")
-    rated = quality.rate_quality(docs, quality.fit_quality(docs)).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
+    """Accuracy on labels that the model never sees: it learns from those of the larger table, without copies of these texts."""
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    more, ratings = (spark.read.parquet(f"{os.path.dirname(sf001)}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    seen = more.join(docs.select("text").distinct(), "text", "left_anti")
+    rated = quality.rate_quality(docs, quality.fit_quality(seen, ratings)).join(labels, "doc_id")
     shares = {(r.quality, r.toxic): r.kept for r in rated.groupBy("quality", "toxic").agg(F.avg(F.col("keep").cast("int")).alias("kept")).collect()}
-    assert shares[1, 0] > 0.97 and shares[0, 0] < 0.5 and shares[1, 1] < 0.5
+    assert shares[1, 0] > 0.97 and shares[0, 0] < 0.1 and shares[1, 1] < 0.1
 
 
 def test_quality_of_odd_rows(spark, texts):
@@ -230,6 +336,9 @@ def test_quality_of_odd_rows(spark, texts):
     assert not any(r.keep for r in got if not (r.text or "").strip())
     none = rows(spark, ["x"]).limit(0)
     assert quality.rate_quality(none, quality.fit_quality(none)).count() == 0
+    ratings = spark.createDataFrame([(1, None), (None, 1), (3, 1), (3, 0), (4, 0), (999, 1)], "doc_id long, toxic int")
+    for own in (ratings, ratings.limit(0)):
+        assert quality.rate_quality(rows(spark, texts), quality.fit_quality(rows(spark, texts), own)).count() == len(texts)
 
 
 def test_empty_tables(spark):
