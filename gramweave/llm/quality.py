@@ -111,7 +111,8 @@ def learn_stems(docs: DataFrame, ratings: DataFrame, rated_rows: int = RATED_ROW
     share = rated_rows / max(1, ratings.count())
     if share < 1:
         ratings = ratings.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
-    rated = docs.where("text is not null").select("doc_id", "text").join(ratings, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    rated = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(ratings), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    # The ratings are broadcast: about rated_rows ids, however many there are.
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
     # The stem of no letters, which all words share, counts the words of each text.
     counts = materialize(
