@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 
 import pytest
 
@@ -51,7 +52,9 @@ def test_vocabulary_size(spark, folder):
 
 def test_merge_label_files(spark, folder):
     names = sorted(table(folder, "name_lists"), key=lambda r: (r["list_name"], r["line_no"]))
-    first = names[0]["list_name"]
+    lengths = [Counter(r["list_name"] for r in rows) for rows in (names, table(folder, "label_lists"))]
+    aligned = [x for x in sorted(lengths[0]) if lengths[0][x] == lengths[1][x]]
+    first = aligned[0] if aligned else names[0]["list_name"]
     a = [strip(r["line"]) for r in names if r["list_name"] == first]
     b = [strip(r["line"]) for r in sorted(table(folder, "label_lists"), key=lambda r: r["line_no"]) if r["list_name"] == first]
     if len(a) != len(b):
@@ -109,3 +112,14 @@ def test_manifest_check(spark, folder):
         want.add((r["list_name"], r["line_no"], name, name != r["line"], status))
     got = {(r.list_name, r.line_no, r.name, r.padded, r.status) for r in family.manifest_check(spark, folder).collect()}
     assert got == want
+
+
+def test_merged_list_defaults_to_one_with_a_label_per_name(spark, tmp_path):
+    """Made-up lists: the first has a name more than labels."""
+    lines = {"name_lists": [("a", 1), ("a", 2), ("b", 1)], "label_lists": [("a", 1), ("b", 1)]}
+    for name in ("dump_files", "name_lists", "label_lists", "label_pairs", "prediction_dumps"):
+        rows = [(x, "train", i, f"{name[:2]}{x}{i} ") for x, i in lines.get(name, [])]
+        spark.createDataFrame(rows, "list_name string, kind string, line_no long, line string").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert [tuple(r) for r in family.merge_label_files(spark, f"{tmp_path}").collect()] == [(1, "nab1, lab1")]
+    with pytest.raises(ValueError, match="list a: 2 name lines but 1 label lines"):
+        family.merge_label_files(spark, f"{tmp_path}", "a")
