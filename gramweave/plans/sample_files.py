@@ -34,15 +34,15 @@ def list_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def read_samples(spark: SparkSession, folder: str, names: DataFrame, extension: str) -> tuple[DataFrame, DataFrame]:
-    """The files ``<folder>/<name><extension>`` of ``names``: (name, text), and the names without a file.
+    """The files ``<folder>/<name><extension>`` of ``names``, with their text, and the names without a file.
 
     The folder's listing is joined with the names, and tasks then open only the files that are left.
+    All columns of ``names`` are kept; they must be strings.
     """
-    wanted = names.select("name", F.concat("name", F.lit(extension)).alias("file_name")).distinct()
+    wanted = names.withColumn("file_name", F.concat("name", F.lit(extension))).distinct()
     found = materialize(wanted.join(list_files(spark, folder), "file_name", "left"))
     texts = read_files(found.where("size_bytes is not null"), folder)
-    name = F.expr(f"substring(file_name, 1, length(file_name) - {len(extension)})").alias("name")
-    return texts.select(name, F.col("content").alias("text")), found.where("size_bytes is null").select("name")
+    return texts.select(*names.columns, F.col("content").alias("text")), found.where("size_bytes is null").select("name")
 
 
 def classify_files(
@@ -77,12 +77,12 @@ def classify_files(
     labelled = materialize(lb.name_labels(train, labels).select("name", "label"))
     label_map = labelled.where("label is not null").select(F.col("name").alias("doc_id"), "label")
     train_texts, no_train_text = read_samples(spark, train_dir, labelled, extension)
-    test_texts, no_test_text = read_samples(spark, test_dir or train_dir, test, extension)
+    test_texts, no_test_text = read_samples(spark, test_dir or train_dir, test.select("name"), extension)
     reasons = [(labelled.where("label is null"), "no_label"), (no_train_text, "no_train_text"), (no_test_text, "no_test_text")]
     left_out = reduce(DataFrame.unionByName, [rows.select("name", F.lit(reason).alias("reason")) for rows, reason in reasons])
     left_out.write.mode("overwrite").parquet(f"{out}/left_out")
 
-    texts = train_texts.withColumnRenamed("name", "doc_id").join(label_map, "doc_id")
+    texts = train_texts.where("label is not null").withColumnRenamed("name", "doc_id")
     model = nb.fit(texts, label_map, n=n, alpha=alpha, vsize=vsize, token_filter=token_filter)
     predicted = nb.predict(model, test_texts.withColumnRenamed("name", "doc_id"))
 
