@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from gramweave.operators import grams as op
 from gramweave.plans.sample_files import count_file_ngrams
 from gramweave.sources.pieces import read_pieces
 from tests.brute import grams
@@ -50,3 +51,13 @@ def test_tasks_hold_pieces_and_not_files(spark, tmp_path):
     (tmp_path / "big").write_text("00 11 22\n" * 2000)
     sizes = [len(r.text) for r in read_pieces(spark, os.fspath(tmp_path), 5000, 100).collect()]
     assert max(sizes) < 250 and sum(sizes) > 17_900
+
+
+def test_tokens_of_pieces_are_not_stored(spark, monkeypatch):
+    """Only counts and the edges of pieces are written, however long a piece is."""
+    stored = []
+    monkeypatch.setattr(op, "materialize", lambda df: stored.append(df) or df)
+    pieces = spark.createDataFrame([("f", i, "00 11 22 " * 500) for i in range(3)], "file_name string, start long, text string")
+    counts = {r.gram: r.n_occurrences for r in op.count_piece_ngrams(pieces, 2).collect()}
+    assert counts == {"00 11": 1500, "11 22": 1500, "22 00": 1499}
+    assert max(len(str(value)) for df in stored for row in df.collect() for value in row) < 50
