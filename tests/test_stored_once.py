@@ -49,3 +49,14 @@ def test_few_and_many_labels_give_one_model(spark, monkeypatch):
     assert results(hashed=True)[1] == few[1]
     monkeypatch.setattr(nb, "MAX_LABELS_ABREAST", 0)
     assert results() == few and results(label_map=partial) == few_partial and telling() == ranked
+
+
+def test_blocks_are_not_copied(spark, stored, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_DOCS", 2)
+    docs = spark.range(12).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("a b"), F.col("id") % 3, F.col("id")).alias("text"))
+    assert similarity.most_similar(docs, docs, k=2).count()
+    search = [p for p in stored if "MapInArrow" in p]
+    assert len(search) == 1
+    # Blocks are made and shuffled below the join of all pairs; no row is multiplied before it.
+    assert "CoGroup" not in search[0] and "sequence(" not in search[0]
+    assert "Exchange" not in search[0].split("CartesianProduct")[0].split("BroadcastNestedLoopJoin")[0]
