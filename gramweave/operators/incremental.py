@@ -46,6 +46,7 @@ def training_counts(
 ) -> TrainingCounts:
     """Counts of a first training set: train_docs (doc_id, label, text), label_map (doc_id, label)."""
     nb.check_params(n, 1.0)
+    train_docs = materialize(train_docs.select("doc_id", "label", "text"))  # read twice
     doc_counts = materialize(_document_counts(train_docs, n, token_filter))
     doc_labels = materialize(train_docs.select("doc_id", "label"))
     class_tf = materialize(
@@ -69,6 +70,7 @@ def add_training(state: TrainingCounts, docs: DataFrame, label_map: DataFrame) -
         .join(labelled, "doc_id")
         .select("doc_id", "label", "text")
     )
+    fresh = materialize(fresh)  # read three times
     fresh_counts = materialize(_document_counts(fresh, state.n, state.token_filter))
     moved = (
         state.doc_labels.join(label_map.select("doc_id", F.col("label").alias("_new")), "doc_id", "left")
