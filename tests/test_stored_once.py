@@ -51,6 +51,29 @@ def test_few_and_many_labels_give_one_model(spark, monkeypatch):
     assert results() == few and results(label_map=partial) == few_partial and telling() == ranked
 
 
+def test_counts_of_frequent_grams_are_not_shuffled(spark, monkeypatch):
+    train = spark.createDataFrame(TRAIN, "doc_id string, label string, text string")
+    test = spark.createDataFrame(TEST, "doc_id string, label string, text string")
+    model = nb.fit(train)
+    counts = nb.test_term_counts(nb.test_grams(model, test))
+
+    def scores():
+        found = nb.shared_scores(model, counts)
+        return plan(found), sorted((r.doc_id, r.label, round(r.gain, 9), r.n_seen) for r in found.collect())
+
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        all_frequent, expected = scores()
+        assert "hashpartitioning(gram" not in all_frequent
+        n_grams = model.abreast.count()
+        for limit in (0, n_grams // 2, n_grams - 1):
+            monkeypatch.setattr(nb, "MAX_BROADCAST_GRAMS", limit)
+            assert scores()[1] == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_blocks_are_not_copied(spark, stored, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK_DOCS", 2)
     docs = spark.range(12).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("a b"), F.col("id") % 3, F.col("id")).alias("text"))
