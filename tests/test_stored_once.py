@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gramweave.operators import classifier as nb
 from gramweave.operators import incremental, similarity
-from gramweave.plans import curation
+from gramweave.plans import curation, language
 from tests.test_golden import TEST, TRAIN
 
 
@@ -74,6 +74,14 @@ def test_counts_of_frequent_grams_are_not_shuffled(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
 
 
+def test_long_grams_are_shuffled_as_hashes(spark, stored, scratch):
+    rows = [(i, f"{'eins zwei drei vier' if i % 2 else 'one two three four'} {i % 3}", "de" if i % 2 else "en") for i in range(20)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r.prediction for r in language.predict_lang_trigram(spark, scratch).collect()}
+    assert found == {0: "en", 5: "de", 10: "en", 15: "de"}
+    assert all("xxhash64" in p for p in stored if "explode(" in p)
+
+
 def test_blocks_are_not_copied(spark, stored, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK_DOCS", 2)
     docs = spark.range(12).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("a b"), F.col("id") % 3, F.col("id")).alias("text"))
